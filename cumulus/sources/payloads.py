@@ -61,27 +61,21 @@ def mask_secrets(error: Column) -> Column:
     return F.aggregate(secrets, masked, lambda acc, s: F.replace(acc, s, F.lit(MASK)))
 
 
-def _value(doc: Column, path: str, kind: str) -> tuple[Column, Column, Column]:
-    """(present, json_null, converted value) of one path of a parsed document."""
-    raw = F.try_variant_get(doc, path, "variant")
-    present = raw.isNotNull()
-    json_null = F.coalesce(F.is_variant_null(raw), F.lit(False))
-    text = F.try_variant_get(doc, path, "string")
+def _convert(raw: Column, kind: str) -> Column:
+    """Convert one extracted value to its landing type; NULL when it cannot be cast."""
+    text = F.try_variant_get(raw, "$", "string")
     if kind == "text":
-        shape = F.schema_of_variant(raw)
-        nested = shape.startswith("OBJECT") | shape.startswith("ARRAY")
-        value = F.when(~nested, text)
-    elif kind == "decimal":
-        value = text.try_cast("decimal(12,6)")
-    elif kind == "int":
-        value = F.round(text.try_cast("decimal(38,6)"), 0).try_cast("int")
-    elif kind == "epoch":
+        # Objects and arrays serialise starting with a bracket; scalars never do.
+        shape = F.substring(F.to_json(raw), 1, 1)
+        return F.when(~shape.isin("{", "["), text)
+    if kind == "decimal":
+        return text.try_cast("decimal(12,6)")
+    if kind == "int":
+        return F.round(text.try_cast("decimal(38,6)"), 0).try_cast("int")
+    if kind == "epoch":
         seconds = text.try_cast("decimal(24,6)")
-        in_range = seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
-        value = F.when(in_range, epoch_to_timestamp(seconds))
-    else:
-        raise ValueError(kind)
-    return present, json_null, value
+        return F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), epoch_to_timestamp(seconds))
+    raise ValueError(kind)
 
 
 def flatten_payloads(payloads: DataFrame, body_col: str = "body", fetched_at_col: str = "fetched_at") -> DataFrame:
@@ -91,35 +85,42 @@ def flatten_payloads(payloads: DataFrame, body_col: str = "body", fetched_at_col
     lookup lands) and ``reason``: NULL for a landing row, otherwise one of
     ``http``, ``json``, ``missing`` or ``value``. Values come from the body,
     not from the request; ``entry_date`` is the fetch time.
+
+    The work is split into projections (parse once, extract each path once,
+    convert once, then classify) so no expression is evaluated twice.
     """
-    doc = F.try_parse_json(F.col(body_col))
-    parsed = payloads.withColumn("_doc", doc)
-    d = F.col("_doc")
-
-    values: dict[str, Column] = {}
-    missing: list[Column] = []
-    bad: list[Column] = []
-    for name, (path, kind) in FIELDS.items():
-        present, json_null, value = _value(d, path, kind)
-        values[name] = value
-        if name not in OPTIONAL_FIELDS:
-            missing.append(~present)
-        if name in NON_NULL_FIELDS:
-            missing.append(json_null)
-        bad.append(present & ~json_null & value.isNull())
-
-    is_object = F.coalesce(F.schema_of_variant(d).startswith("OBJECT"), F.lit(False))
+    keep = ["request_id", "run_id", "status", "error", fetched_at_col]
+    parsed = payloads.select(*keep, body_col, F.try_parse_json(F.col(body_col)).alias("_doc"))
+    extracted = parsed.select(
+        *keep,
+        F.col("_doc").isNotNull().alias("_parsed"),
+        # A body that parses and opens with a brace is one JSON object.
+        F.coalesce(F.col(body_col).rlike(r"^\s*\{"), F.lit(False)).alias("_object"),
+        *[F.try_variant_get(F.col("_doc"), path, "variant").alias(f"_raw_{name}") for name, (path, _) in FIELDS.items()],
+    )
+    converted = extracted.select(
+        *keep,
+        "_parsed",
+        "_object",
+        *[F.col(f"_raw_{name}").isNotNull().alias(f"_has_{name}") for name in FIELDS],
+        *[F.coalesce(F.is_variant_null(F.col(f"_raw_{name}")), F.lit(False)).alias(f"_null_{name}") for name in FIELDS],
+        *[_convert(F.col(f"_raw_{name}"), kind).alias(name) for name, (_, kind) in FIELDS.items()],
+    )
+
+    missing = [~F.col(f"_has_{n}") for n in FIELDS if n not in OPTIONAL_FIELDS]
+    missing += [F.col(f"_null_{n}") for n in NON_NULL_FIELDS]
+    bad = [F.col(f"_has_{n}") & ~F.col(f"_null_{n}") & F.col(n).isNull() for n in FIELDS]
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("http"))
-        .when(d.isNull() | ~is_object, F.lit("json"))
+        .when(~F.col("_parsed") | ~F.col("_object"), F.lit("json"))
         .when(_any(missing), F.lit("missing"))
         .when(_any(bad), F.lit("value"))
     )
     landing = [
-        (values[f.name] if f.name in values else F.col(fetched_at_col)).cast(f.dataType).alias(f.name)
+        (F.col(f.name) if f.name in FIELDS else F.col(fetched_at_col)).cast(f.dataType).alias(f.name)
         for f in schemas.LANDING.fields
     ]
-    return parsed.select(
+    return converted.select(
         "request_id",
         "run_id",
         *landing,

@@ -39,23 +39,24 @@ def read_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    partition_by: Sequence[str] = (),
+    partitions: dict[str, T.DataType] | None = None,
     keep_partition_columns: bool = False,
 ) -> DataFrame:
     """Read a Parquet table with an explicit schema; a missing table reads empty.
 
-    Partition columns are storage only: they are read for pruning and dropped
-    from the result unless asked for.
+    ``partitions`` names the storage partition columns and their types. They
+    are read so filters on them prune folders, and dropped from the result
+    unless asked for.
     """
+    partitions = dict(partitions or {})
+    extra = [T.StructField(c, t, True) for c, t in partitions.items() if c not in schema.fieldNames()]
+    full = T.StructType(schema.fields + extra)
     if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = schema
-    extra = [c for c in partition_by if c not in schema.fieldNames()]
-    if extra:
-        full = T.StructType(schema.fields + [T.StructField(c, T.DateType(), True) for c in extra])
+        empty = spark.createDataFrame([], full)
+        return empty if keep_partition_columns else empty.drop(*[f.name for f in extra])
     df = spark.read.schema(full).parquet(path)
     if extra and not keep_partition_columns:
-        df = df.drop(*extra)
+        df = df.drop(*[f.name for f in extra])
     return df
 
 
