@@ -35,13 +35,22 @@ HISTORY_COLUMNS = schemas.names(schemas.FACT_HISTORY)
 FACT_MEASURES = [c for c in schemas.names(schemas.FACT_WEATHER) if not c.endswith("_key")]
 
 
-def stage(landing: DataFrame, time_key_mode: str = "observation", run_ts: dt.datetime | str | Column | None = None) -> DataFrame:
+def stage(
+    landing: DataFrame,
+    time_key_mode: str = "observation",
+    run_ts: dt.datetime | str | Column | None = None,
+    batch_cols: tuple[str, ...] = (),
+) -> DataFrame:
     """Clean a landing batch and keep the latest reading per location and hour.
 
     Measures become doubles, temperature and wind get converted copies computed
     exactly, a missing gust becomes 0.0, visibility gets a presence flag, and
     three surrogate keys are derived. Out-of-range values pass through.
 
+    ``batch_cols`` stages many batches at once: each distinct value of these
+    columns is de-duplicated on its own, exactly as if it were staged alone,
+    and the columns are kept after the staged ones.
+
     ``time_key_mode="observation"`` hashes the observed hour. ``"run"`` hashes
     the hour of ``run_ts`` for every row, as a scheduler that stamps the key at
     staging time does; all rows of the batch then share one time key.
@@ -51,12 +60,12 @@ def stage(landing: DataFrame, time_key_mode: str = "observation", run_ts: dt.dat
     if time_key_mode == "run" and run_ts is None:
         raise ValueError("run mode needs the run's clock, run_ts")
 
-    keyed = landing.select(*LANDING_COLUMNS).withColumns({
+    keyed = landing.select(*LANDING_COLUMNS, *batch_cols).withColumns({
         "location_key": location_key(F.col("latitude"), F.col("longitude"), F.col("city_name")),
         "observation_hour": truncate_hour(F.col("entry_date")),
     })
     tiebreak = [c for c in LANDING_COLUMNS if c != "entry_date"]
-    latest = latest_per_key(keyed, ["location_key", "observation_hour"], "entry_date", tiebreak)
+    latest = latest_per_key(keyed, [*batch_cols, "location_key", "observation_hour"], "entry_date", tiebreak)
 
     if time_key_mode == "observation":
         time_key = hour_key(F.col("observation_hour"))
@@ -96,6 +105,7 @@ def stage(landing: DataFrame, time_key_mode: str = "observation", run_ts: dt.dat
         time_key.alias("time_key"),
         "entry_date",
         "row_num",
+        *batch_cols,
     )
 
 
