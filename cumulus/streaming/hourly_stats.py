@@ -64,7 +64,7 @@ def merge_partials(partials: DataFrame) -> DataFrame:
         F.sum("temp_n").alias("_temp_n"),
         F.max("max_wind_speed").alias("max_wind_speed"),
     )
-    avg = F.when(F.col("_temp_n") > 0, (F.col("_temp_sum") / F.col("_temp_n")).cast("double"))
+    avg = F.when(F.col("_temp_n") > 0, F.col("_temp_sum").cast("double") / F.col("_temp_n"))
     return merged.select(*KEYS, F.col("rows").cast("long"), avg.alias("avg_temp"), "max_wind_speed")
 
 
