@@ -60,6 +60,16 @@ def read_table(
     return df
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Group rows by storage partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds. The
+    rebalance hint lets adaptive execution gather each partition's rows into
+    few tasks while still splitting a partition that is too large for one.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def reset_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Replace a table with an empty one of the given schema."""
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
@@ -68,7 +78,7 @@ def reset_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
 def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None, partition_by: Sequence[str] = ()) -> int:
     """Overwrite a table with a query result; returns the number of rows written."""
     out = conform(df, schema) if schema is not None else df
-    out, obs = counted(out)
+    out, obs = counted(clustered(out, partition_by))
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -78,7 +88,7 @@ def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None,
 
 def append_batch(df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str] = ()) -> int:
     """Append a batch coerced to the table's types; returns rows written."""
-    out, obs = counted(conform(df, schema))
+    out, obs = counted(clustered(conform(df, schema), partition_by))
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from cumulus import schemas
 from cumulus.functions import in_range, location_key, truncate_hour
-from cumulus.sources.tables import exists, read_table, table_path
+from cumulus.sources.tables import clustered, exists, read_table, table_path
 
 KEYS = ["location_key", "observation_hour"]
 PARTIALS = T.StructType([
@@ -78,7 +78,7 @@ def _process(spark: SparkSession, warehouse: str):
             "obs_day": F.col("observation_hour").cast("date"),
         })
         (
-            partial.write.mode("overwrite")
+            clustered(partial, ["obs_day"]).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id", "obs_day")
             .parquet(partials_path)
