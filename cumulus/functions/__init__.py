@@ -1,6 +1,7 @@
 """Column functions: units, surrogate keys, wall-clock time and cleaning."""
 
 from cumulus.functions.cleaning import fill_default, in_range, normalize_text, presence_flag, to_int
+from cumulus.functions.documents import is_json_null, json_field, parse_document
 from cumulus.functions.keys import condition_key, hour_key, location_key, numeric_text, surrogate_key
 from cumulus.functions.timefn import (
     calendar_parts,
@@ -27,10 +28,13 @@ __all__ = [
     "hour_index",
     "hour_key",
     "in_range",
+    "is_json_null",
+    "json_field",
     "location_key",
     "mps_to_kmh",
     "normalize_text",
     "numeric_text",
+    "parse_document",
     "presence_flag",
     "surrogate_key",
     "to_int",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus import schemas
-from cumulus.functions import utc_day
+from cumulus.functions import is_json_null, json_field, parse_document, utc_day
 from cumulus.operators.quality import load_rules
 from cumulus.plans.refresh import (
     read_warehouse_table,
@@ -135,10 +135,10 @@ def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated deliveries count once without shuffling the bodies themselves.
     """
     ok = inputs.payloads(spark, data_dir).where(F.col("status") == 200)
-    doc = F.try_parse_json(F.col("body"))
-    fields = ok.select("request_id", F.try_variant_get(doc, "$", "map<string,variant>").alias("m"))
+    doc = parse_document(F.col("body"))
+    fields = ok.select("request_id", json_field(doc, "$", "map<string,variant>").alias("m"))
     exploded = fields.select("request_id", F.explode("m").alias("field", "value")).select(
-        "request_id", "field", F.is_variant_null("value").alias("is_null")
+        "request_id", "field", is_json_null(F.col("value")).alias("is_null")
     )
     return exploded.dropDuplicates(["request_id", "field"]).groupBy("field").agg(
         F.count(F.lit(1)).alias("documents"),

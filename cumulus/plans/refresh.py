@@ -66,6 +66,16 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> Data
     return read_table(spark, path, schemas.WAREHOUSE_TABLES[name])
 
 
+def register_views(spark: SparkSession, warehouse: str, prefix: str = "") -> list[str]:
+    """Expose every stored warehouse table as a temporary view for ``spark.sql``."""
+    names = []
+    for name in PUBLISH_ORDER:
+        if exists(spark, table_path(warehouse, name)):
+            read_warehouse_table(spark, warehouse, name).createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+    return names
+
+
 def write_rejects(rejects: DataFrame, warehouse: str, batch_id: str) -> int:
     """Replace this batch's partition of the rejects table."""
     out = rejects.select(*schemas.names(schemas.REJECTS)).withColumn(REJECTS_PARTITION, F.lit(batch_id))

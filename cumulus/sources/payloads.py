@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus import schemas
-from cumulus.functions import epoch_to_timestamp
+from cumulus.functions import epoch_to_timestamp, is_json_null, json_field, parse_document
 
 # Landing column -> (JSON path in the response body, kind of value).
 # Every path is required except wind.gust; sunrise and sunset must not be null.
@@ -63,7 +63,7 @@ def mask_secrets(error: Column) -> Column:
 
 def _convert(raw: Column, kind: str) -> Column:
     """Convert one extracted value to its landing type; NULL when it cannot be cast."""
-    text = F.try_variant_get(raw, "$", "string")
+    text = json_field(raw, "$", "string")
     if kind == "text":
         # Objects and arrays serialise starting with a bracket; scalars never do.
         shape = F.substring(F.to_json(raw), 1, 1)
@@ -90,20 +90,20 @@ def flatten_payloads(payloads: DataFrame, body_col: str = "body", fetched_at_col
     convert once, then classify) so no expression is evaluated twice.
     """
     keep = ["request_id", "run_id", "status", "error", fetched_at_col]
-    parsed = payloads.select(*keep, body_col, F.try_parse_json(F.col(body_col)).alias("_doc"))
+    parsed = payloads.select(*keep, body_col, parse_document(F.col(body_col)).alias("_doc"))
     extracted = parsed.select(
         *keep,
         F.col("_doc").isNotNull().alias("_parsed"),
         # A body that parses and opens with a brace is one JSON object.
         F.coalesce(F.col(body_col).rlike(r"^\s*\{"), F.lit(False)).alias("_object"),
-        *[F.try_variant_get(F.col("_doc"), path, "variant").alias(f"_raw_{name}") for name, (path, _) in FIELDS.items()],
+        *[json_field(F.col("_doc"), path).alias(f"_raw_{name}") for name, (path, _) in FIELDS.items()],
     )
     converted = extracted.select(
         *keep,
         "_parsed",
         "_object",
         *[F.col(f"_raw_{name}").isNotNull().alias(f"_has_{name}") for name in FIELDS],
-        *[F.coalesce(F.is_variant_null(F.col(f"_raw_{name}")), F.lit(False)).alias(f"_null_{name}") for name in FIELDS],
+        *[is_json_null(F.col(f"_raw_{name}")).alias(f"_null_{name}") for name in FIELDS],
         *[_convert(F.col(f"_raw_{name}"), kind).alias(name) for name, (_, kind) in FIELDS.items()],
     )
 
