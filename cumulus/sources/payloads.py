@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus import schemas
-from cumulus.functions import epoch_to_timestamp, is_json_null, json_field, parse_document
+from cumulus.functions import parse_document
 
 # Landing column -> (JSON path in the response body, kind of value).
 # Every path is required except wind.gust; sunrise and sunset must not be null.
@@ -61,20 +61,23 @@ def mask_secrets(error: Column) -> Column:
     return F.aggregate(secrets, masked, lambda acc, s: F.replace(acc, s, F.lit(MASK)))
 
 
-def _convert(raw: Column, kind: str) -> Column:
-    """Convert one extracted value to its landing type; NULL when it cannot be cast."""
-    text = json_field(raw, "$", "string")
+def _convert_sql(raw: str, kind: str) -> str:
+    """SQL converting one extracted value to its landing type; NULL when it cannot be cast."""
+    text = f"try_variant_get({raw}, '$', 'string')"
     if kind == "text":
         # Objects and arrays serialise starting with a bracket; scalars never do.
-        shape = F.substring(F.to_json(raw), 1, 1)
-        return F.when(~shape.isin("{", "["), text)
+        return f"CASE WHEN substring(to_json({raw}), 1, 1) NOT IN ('{{', '[') THEN {text} END"
     if kind == "decimal":
-        return text.try_cast("decimal(12,6)")
+        return f"try_cast({text} AS decimal(12,6))"
     if kind == "int":
-        return F.round(text.try_cast("decimal(38,6)"), 0).try_cast("int")
+        return f"try_cast(round(try_cast({text} AS decimal(38,6)), 0) AS int)"
     if kind == "epoch":
-        seconds = text.try_cast("decimal(24,6)")
-        return F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), epoch_to_timestamp(seconds))
+        seconds = f"try_cast({text} AS decimal(24,6))"
+        micros = f"CAST(round({seconds} * 1000000, 0) AS BIGINT)"
+        return (
+            f"CASE WHEN {seconds} BETWEEN {_MIN_EPOCH_SECONDS} AND {_MAX_EPOCH_SECONDS} "
+            f"THEN timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01 00:00:00') END"
+        )
     raise ValueError(kind)
 
 
@@ -87,7 +90,9 @@ def flatten_payloads(payloads: DataFrame, body_col: str = "body", fetched_at_col
     not from the request; ``entry_date`` is the fetch time.
 
     The work is split into projections (parse once, extract each path once,
-    convert once, then classify) so no expression is evaluated twice.
+    convert once, then classify) so no expression is evaluated twice. The
+    projections are written as SQL expressions so that each is handed to
+    Spark in one call instead of hundreds of small ones.
     """
     keep = ["request_id", "run_id", "status", "error", fetched_at_col]
     parsed = payloads.select(*keep, body_col, parse_document(F.col(body_col)).alias("_doc"))
@@ -96,45 +101,34 @@ def flatten_payloads(payloads: DataFrame, body_col: str = "body", fetched_at_col
         F.col("_doc").isNotNull().alias("_parsed"),
         # A body that parses and opens with a brace is one JSON object.
         F.coalesce(F.col(body_col).rlike(r"^\s*\{"), F.lit(False)).alias("_object"),
-        *[json_field(F.col("_doc"), path).alias(f"_raw_{name}") for name, (path, _) in FIELDS.items()],
+        *[F.expr(f"try_variant_get(_doc, '{path}') AS _raw_{name}") for name, (path, _) in FIELDS.items()],
     )
-    converted = extracted.select(
+    converted = extracted.selectExpr(
         *keep,
         "_parsed",
         "_object",
-        *[F.col(f"_raw_{name}").isNotNull().alias(f"_has_{name}") for name in FIELDS],
-        *[is_json_null(F.col(f"_raw_{name}")).alias(f"_null_{name}") for name in FIELDS],
-        *[_convert(F.col(f"_raw_{name}"), kind).alias(name) for name, (_, kind) in FIELDS.items()],
+        *[f"_raw_{n} IS NOT NULL AS _has_{n}" for n in FIELDS],
+        *[f"coalesce(is_variant_null(_raw_{n}), false) AS _null_{n}" for n in FIELDS],
+        *[f"{_convert_sql(f'_raw_{n}', kind)} AS {n}" for n, (_, kind) in FIELDS.items()],
     )
 
-    missing = [~F.col(f"_has_{n}") for n in FIELDS if n not in OPTIONAL_FIELDS]
-    missing += [F.col(f"_null_{n}") for n in NON_NULL_FIELDS]
-    bad = [F.col(f"_has_{n}") & ~F.col(f"_null_{n}") & F.col(n).isNull() for n in FIELDS]
+    missing = [f"NOT _has_{n}" for n in FIELDS if n not in OPTIONAL_FIELDS]
+    missing += [f"_null_{n}" for n in sorted(NON_NULL_FIELDS)]
+    bad = [f"(_has_{n} AND NOT _null_{n} AND {n} IS NULL)" for n in FIELDS]
     reason = (
-        F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("http"))
-        .when(~F.col("_parsed") | ~F.col("_object"), F.lit("json"))
-        .when(_any(missing), F.lit("missing"))
-        .when(_any(bad), F.lit("value"))
+        "CASE WHEN status IS NULL OR status <> 200 THEN 'http' "
+        "WHEN NOT _parsed OR NOT _object THEN 'json' "
+        f"WHEN {' OR '.join(missing)} THEN 'missing' "
+        f"WHEN {' OR '.join(bad)} THEN 'value' END"
     )
     landing = [
-        (F.col(f.name) if f.name in FIELDS else F.col(fetched_at_col)).cast(f.dataType).alias(f.name)
+        f"CAST({f.name if f.name in FIELDS else fetched_at_col} AS {f.dataType.simpleString()}) AS {f.name}"
         for f in schemas.LANDING.fields
     ]
-    return converted.select(
-        "request_id",
-        "run_id",
-        *landing,
-        reason.alias("reason"),
-        mask_secrets(F.col("error")).alias("error"),
-        F.col(fetched_at_col).alias("fetched_at"),
+    classified = converted.selectExpr(
+        "request_id", "run_id", *landing, f"{reason} AS reason", "error", f"{fetched_at_col} AS fetched_at"
     )
-
-
-def _any(conditions: list[Column]) -> Column:
-    out = F.lit(False)
-    for c in conditions:
-        out = out | F.coalesce(c, F.lit(False))
-    return out
+    return classified.withColumn("error", mask_secrets(F.col("error")))
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
