@@ -32,7 +32,7 @@ def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = new_folder(spark, "warehouse-quality")
     archive = inputs.weather_raw(spark, data_dir)
-    refresh_batch(spark, warehouse, archive, batch_id="archive")
+    refresh_batch(spark, warehouse, archive, batch_id="archive", store_landing=False)
     tables = {
         name: read_warehouse_table(spark, warehouse, name)
         for name in ("stg_weather_raw", "dim_location", "dim_condition", "dim_time", "fact_weather", "fact_weather_history")

@@ -124,18 +124,24 @@ def refresh_batch(
     run_ts: dt.datetime | str | Column | None = None,
     time_key_mode: str = "observation",
     gate_rules: Sequence[Rule] | None = None,
+    store_landing: bool = True,
 ) -> dict[str, int]:
     """Take one batch of landing rows through the warehouse; returns rows written per table.
 
     ``landed`` holds landing rows (with ``run_id``). With ``gate_rules``, the
     landing rules are checked after staging and, if any fails, the
-    dimensions and facts are left as they were.
+    dimensions and facts are left as they were. ``store_landing=False`` uses
+    ``landed`` in place, for a batch that is already a stored table (such as
+    an archive), instead of copying it into the warehouse's landing table.
     """
     written = dict.fromkeys(PUBLISH_ORDER, 0)
 
-    landing_path = table_path(warehouse, "weather_raw")
-    written["weather_raw"] = replace_table(landed, landing_path, schemas.WEATHER_RAW)
-    landing = read_table(spark, landing_path, schemas.WEATHER_RAW)
+    if store_landing:
+        landing_path = table_path(warehouse, "weather_raw")
+        written["weather_raw"] = replace_table(landed, landing_path, schemas.WEATHER_RAW)
+        landing = read_table(spark, landing_path, schemas.WEATHER_RAW)
+    else:
+        landing = landed
 
     if rejects is not None:
         written["payload_rejects"] = write_rejects(rejects, warehouse, batch_id)
