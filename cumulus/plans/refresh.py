@@ -46,6 +46,9 @@ PUBLISH_ORDER = (
 GATED_TABLES = ("dim_location", "dim_condition", "dim_time", "fact_weather", "fact_weather_history")
 HISTORY_PARTITION = "entry_day"
 REJECTS_PARTITION = "batch_id"
+FETCH_DAY = "fetch_day"
+# Storage partitions of the rejects table: the fetch day, then the batch.
+REJECTS_PARTITIONS = {FETCH_DAY: T.DateType(), REJECTS_PARTITION: T.StringType()}
 
 HISTORY_STORED = T.StructType(
     schemas.FACT_HISTORY.fields + [T.StructField(HISTORY_PARTITION, T.DateType(), True)]
@@ -60,7 +63,7 @@ def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> Data
     if name == "fact_weather_history":
         return read_table(spark, path, schemas.FACT_HISTORY, {HISTORY_PARTITION: T.DateType()})
     if name == "payload_rejects":
-        return read_table(spark, path, schemas.REJECTS, {REJECTS_PARTITION: T.StringType()})
+        return read_table(spark, path, schemas.REJECTS, REJECTS_PARTITIONS)
     if name == "weather_raw":
         return read_table(spark, path, schemas.WEATHER_RAW)
     return read_table(spark, path, schemas.WAREHOUSE_TABLES[name])
@@ -77,19 +80,24 @@ def register_views(spark: SparkSession, warehouse: str, prefix: str = "") -> lis
 
 
 def write_rejects(rejects: DataFrame, warehouse: str, batch_id: str) -> int:
-    """Replace this batch's partition of the rejects table."""
-    out = rejects.select(*schemas.names(schemas.REJECTS)).withColumn(REJECTS_PARTITION, F.lit(batch_id))
+    """Replace this batch's partitions of the rejects table (one per fetch day)."""
+    out = rejects.select(*schemas.names(schemas.REJECTS)).withColumns({
+        FETCH_DAY: F.col("fetched_at").cast("date"),
+        REJECTS_PARTITION: F.lit(batch_id),
+    })
     out, obs = counted(out)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(REJECTS_PARTITION)
+        .partitionBy(FETCH_DAY, REJECTS_PARTITION)
         .parquet(table_path(warehouse, "payload_rejects"))
     )
     return int(obs.get.get("rows", 0))
 
 
-def history_candidates(spark: SparkSession, path: str, staged: DataFrame) -> DataFrame | None:
+def history_candidates(
+    spark: SparkSession, path: str, staged: DataFrame, has_null_dates: bool | None = None
+) -> DataFrame | None:
     """The part of stored history a staged batch can collide with.
 
     Rows of the batch's entry days plus the NULL-day partition; a semi join on
@@ -100,16 +108,22 @@ def history_candidates(spark: SparkSession, path: str, staged: DataFrame) -> Dat
     if not exists(spark, path):
         return None
     stored = read_table(spark, path, schemas.FACT_HISTORY, {HISTORY_PARTITION: T.DateType()}, keep_partition_columns=True)
-    if not staged.where(F.col("entry_date").isNull()).isEmpty():
+    if has_null_dates is None:
+        has_null_dates = not staged.where(F.col("entry_date").isNull()).isEmpty()
+    if has_null_dates:
         return stored
     days = staged.select(F.col("entry_date").cast("date").alias(HISTORY_PARTITION)).distinct()
     touched = stored.join(days, on=HISTORY_PARTITION, how="left_semi")
     return touched.unionByName(stored.where(F.col(HISTORY_PARTITION).isNull()))
 
 
-def append_history(spark: SparkSession, warehouse: str, staged: DataFrame) -> int:
+def append_history(spark: SparkSession, warehouse: str, staged: DataFrame, has_null_dates: bool | None = None) -> int:
+    """Append a staged batch's unseen readings to history; returns rows appended.
+
+    ``has_null_dates`` may be passed when already known, saving one job.
+    """
     path = table_path(warehouse, "fact_weather_history")
-    existing = history_candidates(spark, path, staged)
+    existing = history_candidates(spark, path, staged, has_null_dates)
     fresh = models.fact_history(staged, existing)
     fresh = fresh.withColumn(HISTORY_PARTITION, F.col("entry_date").cast("date"))
     return append_batch(fresh, path, HISTORY_STORED, partition_by=[HISTORY_PARTITION])

@@ -8,8 +8,8 @@ snapshot and history are refreshed from that batch.
 Every write of a micro-batch is idempotent, so a batch that runs again after
 a stop (same batch id, same input) leaves the same tables:
 
-- archived landing rows and rejects are stored under the batch id, and a
-  rerun overwrites its own partition;
+- archived landing rows and rejects are stored by fetch day and batch id,
+  and a rerun overwrites its own partitions;
 - a request delivered again in a later batch is dropped because an earlier
   batch already archived or rejected it;
 - dimensions and history are appended only with keys they do not hold.
@@ -20,10 +20,9 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cumulus import schemas
-from cumulus.plans.refresh import REJECTS_PARTITION, read_warehouse_table, refresh_batch
+from cumulus.plans.refresh import FETCH_DAY, REJECTS_PARTITION, REJECTS_PARTITIONS, read_warehouse_table, refresh_batch
 from cumulus.sources.payloads import classify_payloads, split_payloads
 from cumulus.sources.tables import exists, read_table, table_path
 
@@ -34,17 +33,19 @@ def batch_name(batch_id: int) -> str:
     return f"stream-{batch_id:012d}"
 
 
-def _seen_requests(spark: SparkSession, warehouse: str, batch: str) -> DataFrame | None:
-    """Request ids archived or rejected by other micro-batches."""
+def _seen_requests(spark: SparkSession, warehouse: str, batch: str, days: DataFrame) -> DataFrame | None:
+    """Request ids archived or rejected by other micro-batches on the given fetch days.
+
+    A repeated delivery is an identical row, so it has the same fetch day; the
+    semi join on the day lets Spark read only those days' partitions.
+    """
     parts = []
-    archive = table_path(warehouse, ARCHIVE)
-    if exists(spark, archive):
-        stored = read_table(spark, archive, schemas.LANDED_PAYLOADS, {REJECTS_PARTITION: T.StringType()}, True)
-        parts.append(stored.where(F.col(REJECTS_PARTITION) != F.lit(batch)).select("request_id"))
-    rejects = table_path(warehouse, "payload_rejects")
-    if exists(spark, rejects):
-        stored = read_table(spark, rejects, schemas.REJECTS, {REJECTS_PARTITION: T.StringType()}, True)
-        parts.append(stored.where(F.col(REJECTS_PARTITION) != F.lit(batch)).select("request_id"))
+    for name, schema in ((ARCHIVE, schemas.LANDED_PAYLOADS), ("payload_rejects", schemas.REJECTS)):
+        path = table_path(warehouse, name)
+        if exists(spark, path):
+            stored = read_table(spark, path, schema, REJECTS_PARTITIONS, True)
+            stored = stored.where(F.col(REJECTS_PARTITION) != F.lit(batch)).join(days, FETCH_DAY, "left_semi")
+            parts.append(stored.select("request_id", FETCH_DAY))
     if not parts:
         return None
     out = parts[0]
@@ -56,24 +57,26 @@ def _seen_requests(spark: SparkSession, warehouse: str, batch: str) -> DataFrame
 def _process(spark: SparkSession, warehouse: str):
     def process(batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_name(batch_id)
-        classified = classify_payloads(batch_df)
-        seen = _seen_requests(spark, warehouse, batch)
+        classified = classify_payloads(batch_df).withColumn(FETCH_DAY, F.col("fetched_at").cast("date"))
+        seen = _seen_requests(spark, warehouse, batch, classified.select(FETCH_DAY).distinct())
         if seen is not None:
-            classified = classified.join(seen, "request_id", "left_anti")
+            classified = classified.join(seen, ["request_id", FETCH_DAY], "left_anti")
+        classified = classified.drop(FETCH_DAY)
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             landed, rejects = split_payloads(classified)
             (
-                landed.withColumn(REJECTS_PARTITION, F.lit(batch))
+                landed.withColumns({FETCH_DAY: F.col("entry_date").cast("date"), REJECTS_PARTITION: F.lit(batch)})
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(REJECTS_PARTITION)
+                .partitionBy(FETCH_DAY, REJECTS_PARTITION)
                 .parquet(table_path(warehouse, ARCHIVE))
             )
             archived = read_table(
-                spark, table_path(warehouse, ARCHIVE), schemas.LANDED_PAYLOADS, {REJECTS_PARTITION: T.StringType()}, True
-            ).where(F.col(REJECTS_PARTITION) == F.lit(batch))
-            refresh_batch(spark, warehouse, archived.drop("request_id", REJECTS_PARTITION), rejects, batch_id=batch)
+                spark, table_path(warehouse, ARCHIVE), schemas.LANDED_PAYLOADS, REJECTS_PARTITIONS
+            , True).where(F.col(REJECTS_PARTITION) == F.lit(batch))
+            landing = archived.drop("request_id", REJECTS_PARTITION, FETCH_DAY)
+            refresh_batch(spark, warehouse, landing, rejects, batch_id=batch, store_landing=False)
         finally:
             classified.unpersist()
 
