@@ -17,7 +17,7 @@ from cumulus.plans.refresh import (
 )
 from cumulus.session import new_folder
 from cumulus.sources import inputs
-from cumulus.sources.locations import load_locations
+from cumulus.sources.locations import split_locations
 from cumulus.sources.payloads import classify_payloads, split_payloads
 from cumulus.sources.tables import read_table, replace_table, table_path
 
@@ -163,8 +163,20 @@ def reject_reasons_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request list validated: distinct places with usable coordinates.
 
-    Rows dropped for bad coordinates are reported by the observation returned
-    from ``load_locations``.
+    Rows dropped for missing or out-of-range coordinates are written with
+    their reason to a ``locations_dropped`` table next to the result.
     """
-    places, _report = load_locations(spark, inputs.input_path(data_dir, "locations"))
-    return places
+    raw = spark.read.schema(schemas.LOCATIONS).parquet(inputs.input_path(data_dir, "locations"))
+    valid, dropped = split_locations(raw)
+    folder = new_folder(spark, "locations")
+    replace_table(dropped, table_path(folder, "locations_dropped"))
+    replace_table(valid, table_path(folder, "locations"), schemas.LOCATIONS)
+    return read_table(spark, table_path(folder, "locations"), schemas.LOCATIONS)
+
+
+# Reference SQL (DuckDB dialect, input tables registered as views by name).
+
+USABLE_LOCATIONS_SQL = """
+select distinct lat, lon, city_name from locations
+where lat is not null and lon is not null and lat between -90 and 90 and lon between -180 and 180
+"""

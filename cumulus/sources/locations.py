@@ -16,6 +16,24 @@ def valid_coordinates(lat: Column, lon: Column) -> Column:
     )
 
 
+def drop_reason(lat: Column, lon: Column) -> Column:
+    """Why a place cannot be looked up, or NULL when its coordinates are usable."""
+    return (
+        F.when(lat.isNull(), F.lit("latitude missing"))
+        .when(lon.isNull(), F.lit("longitude missing"))
+        .when(~lat.between(-90.0, 90.0), F.lit("latitude out of range"))
+        .when(~lon.between(-180.0, 180.0), F.lit("longitude out of range"))
+    )
+
+
+def split_locations(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(distinct usable places, dropped rows with a ``reason``)."""
+    tagged = raw.withColumn("reason", drop_reason(F.col("lat"), F.col("lon")))
+    valid = tagged.where(F.col("reason").isNull()).drop("reason").distinct()
+    dropped = tagged.where(F.col("reason").isNotNull())
+    return valid, dropped
+
+
 def load_locations(spark: SparkSession, path: str) -> tuple[DataFrame, Observation]:
     """Read and validate a location list with its declared schema.
 

@@ -81,3 +81,18 @@ def test_climate_clusters_cover_every_location(spark, sf001):
         "regexp_replace(cast(longitude as string), '\\\\.?0+$', ''), city_name))").distinct().collect()}
     assert set(keys) == staged_keys
     assert {r["cluster"] for r in result if r["cluster"] is not None} <= {0, 1, 2}
+
+
+def test_locations_split_with_reasons(spark):
+    from cumulus.sources.locations import split_locations
+
+    # Made-up request list with a repeat, a NULL latitude and a longitude out of range.
+    raw = spark.createDataFrame(
+        [(52.4, -1.9, "A"), (52.4, -1.9, "A"), (52.4, -1.9, " a "), (None, 3.0, "B"), (10.0, 200.0, "C"),
+         (90.0, -180.0, None)],
+        schemas.LOCATIONS,
+    )
+    valid, dropped = split_locations(raw)
+    assert sorted(valid.collect(), key=str) == sorted(
+        [(52.4, -1.9, "A"), (52.4, -1.9, " a "), (90.0, -180.0, None)], key=str)
+    assert sorted(r["reason"] for r in dropped.collect()) == ["latitude missing", "longitude out of range"]
