@@ -31,7 +31,7 @@ from cumulus import schemas
 from cumulus.operators import counted
 from cumulus.operators.quality import Rule, run_checks
 from cumulus.plans import models
-from cumulus.sources.tables import append_batch, exists, read_table, replace_table, table_path
+from cumulus.sources.tables import append_batch, clustered, exists, read_table, replace_table, table_path
 
 PUBLISH_ORDER = (
     "weather_raw",
@@ -85,7 +85,7 @@ def write_rejects(rejects: DataFrame, warehouse: str, batch_id: str) -> int:
         FETCH_DAY: F.col("fetched_at").cast("date"),
         REJECTS_PARTITION: F.lit(batch_id),
     })
-    out, obs = counted(out)
+    out, obs = counted(clustered(out, [FETCH_DAY]))
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

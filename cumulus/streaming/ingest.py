@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cumulus import schemas
 from cumulus.plans.refresh import FETCH_DAY, REJECTS_PARTITION, REJECTS_PARTITIONS, read_warehouse_table, refresh_batch
 from cumulus.sources.payloads import classify_payloads, split_payloads
-from cumulus.sources.tables import exists, read_table, table_path
+from cumulus.sources.tables import clustered, exists, read_table, table_path
 
 ARCHIVE = "landing_archive"
 
@@ -65,8 +65,9 @@ def _process(spark: SparkSession, warehouse: str):
         classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             landed, rejects = split_payloads(classified)
+            dated = landed.withColumns({FETCH_DAY: F.col("entry_date").cast("date"), REJECTS_PARTITION: F.lit(batch)})
             (
-                landed.withColumns({FETCH_DAY: F.col("entry_date").cast("date"), REJECTS_PARTITION: F.lit(batch)})
+                clustered(dated, [FETCH_DAY])
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(FETCH_DAY, REJECTS_PARTITION)
