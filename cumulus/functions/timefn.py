@@ -46,8 +46,20 @@ def calendar_parts(ts: Column) -> dict[str, Column]:
 
 
 def epoch_micros(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of zone."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, independent of zone.
+
+    Built from calendar fields: ``timestamp_diff`` would first turn the
+    wall-clock value into an instant in the session zone and gain or lose an
+    hour across a daylight-saving change.
+    """
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("long") * F.lit(MICROS_PER_HOUR)
+        + F.minute(ts).cast("long") * F.lit(60_000_000)
+        + (seconds * F.lit(1_000_000)).cast("long")
+    )
 
 
 def hour_index(ts: Column) -> Column:
@@ -72,10 +84,10 @@ def clock_literal(moment: dt.datetime | str) -> Column:
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:
-    """end - start in whole seconds, rounded down."""
-    return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000)).cast("long")
+    """end - start of two wall-clock timestamps in whole seconds, rounded down."""
+    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000)).cast("long")
 
 
 def whole_hours_between(start: Column, end: Column) -> Column:
-    """end - start in whole hours, rounded down."""
-    return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(MICROS_PER_HOUR)).cast("long")
+    """end - start of two wall-clock timestamps in whole hours, rounded down."""
+    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(MICROS_PER_HOUR)).cast("long")
