@@ -10,7 +10,9 @@ table itself, in the shared warehouse folder:
 - a micro-batch that is run again after a failure overwrites its own
   partition, so nothing is counted twice;
 - each micro-batch also writes the merged totals of the keys it touched to
-  ``hourly_updates`` (its emitted updates), reading only the days it touched.
+  ``hourly_updates`` (its emitted updates), reading only the days it touched;
+- ``compact_hourly_stats`` folds the partials written so far into one base,
+  so reads stay proportional to the data, not to the number of micro-batches.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import types as T
 
 from cumulus import schemas
 from cumulus.functions import in_range, location_key, truncate_hour
-from cumulus.sources.tables import clustered, exists, read_table, table_path
+from cumulus.sources.tables import clustered, exists, list_children, read_table, replace_table, table_path
 
 KEYS = ["location_key", "observation_hour"]
 PARTIALS = T.StructType([
@@ -126,9 +128,68 @@ def run_hourly_stats(
     query.awaitTermination()
 
 
+BASE = "hourly_base"
+
+
+def _latest_base(spark: SparkSession, warehouse: str) -> int | None:
+    """The highest batch id folded into a completely written base, if any."""
+    root = table_path(warehouse, BASE)
+    done = [
+        int(n.split("=", 1)[1])
+        for n in list_children(spark, root)
+        if n.startswith("upto=") and exists(spark, f"{root}/{n}/_SUCCESS")
+    ]
+    return max(done, default=None)
+
+
+def _current_partials(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Partials still needed: the latest compacted base plus every later micro-batch."""
+    path = table_path(warehouse, "hourly_partials")
+    partials = read_table(spark, path, PARTIALS, PARTITIONS, keep_partition_columns=True)
+    upto = _latest_base(spark, warehouse)
+    if upto is None:
+        return partials.drop("batch_id", "obs_day")
+    base = read_table(spark, f"{table_path(warehouse, BASE)}/upto={upto}", PARTIALS)
+    later = partials.where(F.col("batch_id") > F.lit(upto)).drop("batch_id", "obs_day")
+    return base.unionByName(later)
+
+
+def compact_hourly_stats(spark: SparkSession, warehouse: str) -> int | None:
+    """Fold every micro-batch written so far into one base snapshot; returns its last batch id.
+
+    Reads then touch the base and only the micro-batches after it. Nothing is
+    deleted: a new base is written under its own folder, so a reader or a
+    rerun never sees a half-written state.
+    """
+    path = table_path(warehouse, "hourly_partials")
+    if not exists(spark, path):
+        return None
+    partials = read_table(spark, path, PARTIALS, PARTITIONS, keep_partition_columns=True)
+    upto = partials.agg(F.max("batch_id")).first()[0]
+    if upto is None or upto == _latest_base(spark, warehouse):
+        return upto
+    upto_partials = partials.where(F.col("batch_id") <= F.lit(upto))
+    older_base = _latest_base(spark, warehouse)
+    if older_base is not None:
+        base = read_table(spark, f"{table_path(warehouse, BASE)}/upto={older_base}", PARTIALS)
+        merged_input = base.unionByName(
+            upto_partials.where(F.col("batch_id") > F.lit(older_base)).drop("batch_id", "obs_day")
+        )
+    else:
+        merged_input = upto_partials.drop("batch_id", "obs_day")
+    merged = merged_input.groupBy(*KEYS).agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.sum("temp_sum").cast("decimal(38,6)").alias("temp_sum"),
+        F.sum("temp_n").cast("long").alias("temp_n"),
+        F.max("max_wind_speed").alias("max_wind_speed"),
+    )
+    replace_table(merged, f"{table_path(warehouse, BASE)}/upto={upto}", PARTIALS)
+    return upto
+
+
 def hourly_stats(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The current statistics: all partials written so far, merged."""
+    """The current statistics: the compacted base and all later partials, merged."""
     path = table_path(warehouse, "hourly_partials")
     if not exists(spark, path):
         return spark.createDataFrame([], merge_partials(spark.createDataFrame([], PARTIALS)).schema)
-    return merge_partials(read_table(spark, path, PARTIALS, PARTITIONS))
+    return merge_partials(_current_partials(spark, warehouse))

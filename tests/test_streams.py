@@ -80,3 +80,21 @@ def test_payload_ingest_resume(spark):
     assert missing.isEmpty()
     archive = spark.read.parquet(os.path.join(warehouse, ingest.ARCHIVE))
     assert archive.groupBy("request_id").count().where("count > 1").isEmpty()
+
+
+def test_compaction_keeps_results(spark):
+    root = tempfile.mkdtemp(prefix="cumulus-compact-")
+    source, warehouse, checkpoint = (os.path.join(root, p) for p in ("in", "wh", "ckpt"))
+    os.makedirs(source)
+    pieces = _split(spark, "weather_raw", schemas.WEATHER_RAW, source)
+    expected = duck(os.path.join(data_root(), "odd"), STREAM_HOURLY_STATS_SQL)
+    _write_part(spark, pieces[0], source, 0)
+    _write_part(spark, pieces[1], source, 1)
+    hs.run_hourly_stats(spark, source, warehouse, checkpoint, max_files_per_trigger=1, file_glob="part-*.parquet")
+    assert hs.compact_hourly_stats(spark, warehouse) == 1
+    _write_part(spark, pieces[2], source, 2)
+    hs.run_hourly_stats(spark, source, warehouse, checkpoint, max_files_per_trigger=1, file_glob="part-*.parquet")
+    assert_same_rows(hs.hourly_stats(spark, warehouse), expected)
+    assert hs.compact_hourly_stats(spark, warehouse) == 2
+    assert hs.compact_hourly_stats(spark, warehouse) == 2
+    assert_same_rows(hs.hourly_stats(spark, warehouse), expected)
