@@ -7,9 +7,11 @@ tables unchanged and rewrites the replaced ones with the same content.
 
 Storage layout under the warehouse root, one folder per table:
 
-- ``weather_raw``: the current batch's landing rows (replaced).
-- ``payload_rejects``: set-aside lookups, partitioned by ``batch_id``; a
-  batch's partition is replaced, so a replay does not duplicate it.
+- ``weather_raw``: the current batch's landing rows (replaced), unless the
+  batch is already a stored table and is staged in place.
+- ``payload_rejects``: set-aside lookups, partitioned by fetch day and
+  ``batch_id``; a batch's partitions are replaced, so a replay does not
+  duplicate them.
 - ``stg_weather_raw``, ``fact_weather``: the current batch (replaced).
 - ``dim_location``, ``dim_condition``, ``dim_time``: insert-only.
 - ``fact_weather_history``: insert-only, partitioned by entry day. A batch
@@ -43,7 +45,6 @@ PUBLISH_ORDER = (
     "fact_weather",
     "fact_weather_history",
 )
-GATED_TABLES = ("dim_location", "dim_condition", "dim_time", "fact_weather", "fact_weather_history")
 HISTORY_PARTITION = "entry_day"
 REJECTS_PARTITION = "batch_id"
 FETCH_DAY = "fetch_day"
@@ -53,9 +54,6 @@ REJECTS_PARTITIONS = {FETCH_DAY: T.DateType(), REJECTS_PARTITION: T.StringType()
 HISTORY_STORED = T.StructType(
     schemas.FACT_HISTORY.fields + [T.StructField(HISTORY_PARTITION, T.DateType(), True)]
 )
-REJECTS_STORED = T.StructType(
-    schemas.REJECTS.fields + [T.StructField(REJECTS_PARTITION, T.StringType(), True)]
-)
 
 
 def read_warehouse_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
