@@ -36,6 +36,15 @@ RAINY_CONDITIONS = ("Rain", "Drizzle", "Thunderstorm")
 COMPASS_SECTORS = 16
 
 
+def readings(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
+    """Staged readings: the given staged table, or the landing archive staged as one batch.
+
+    Pass a stored staging table (for example the refresh job's) to run many
+    reports from one staging pass instead of re-staging the archive each time.
+    """
+    return staged if staged is not None else staged_archive(spark, data_dir)
+
+
 def valid_temp(col: str = "temp") -> Column:
     return in_range(F.col(col), *VALID_TEMP)
 
@@ -44,9 +53,9 @@ def _valid_temp_or_null() -> Column:
     return F.when(valid_temp(), F.col("temp"))
 
 
-def daily_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_temperature_summary(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Daily min, max and mean of valid temperatures per location."""
-    staged = staged_archive(spark, data_dir).where(valid_temp())
+    staged = readings(spark, data_dir, staged).where(valid_temp())
     return staged.groupBy("location_key", utc_day(F.col("observation_hour")).alias("day")).agg(
         F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"),
@@ -55,18 +64,18 @@ def daily_temperature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def diurnal_temperature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def diurnal_temperature_profile(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Mean valid temperature per location by UTC hour of day."""
-    staged = staged_archive(spark, data_dir).where(valid_temp())
+    staged = readings(spark, data_dir, staged).where(valid_temp())
     return staged.groupBy("location_key", F.hour("observation_hour").cast("int").alias("hour_of_day")).agg(
         F.avg("temp").alias("avg_temp"),
         F.count(F.lit(1)).alias("readings"),
     )
 
 
-def rolling_24h_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_24h_temperature(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Trailing 24-hour mean of valid temperatures at every observed hour of every location."""
-    staged = staged_archive(spark, data_dir).where(F.col("observation_hour").isNotNull())
+    staged = readings(spark, data_dir, staged).where(F.col("observation_hour").isNotNull())
     staged = staged.withColumn("_h", hour_index(F.col("observation_hour")))
     window = Window.partitionBy("location_key").orderBy("_h").rangeBetween(-23, 0)
     valid = _valid_temp_or_null()
@@ -78,9 +87,9 @@ def rolling_24h_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def temperature_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0) -> DataFrame:
+def temperature_anomalies(spark: SparkSession, data_dir: str, threshold: float = 3.0, staged: DataFrame | None = None) -> DataFrame:
     """Readings whose temperature lies more than ``threshold`` population deviations from their location's mean."""
-    staged = staged_archive(spark, data_dir).where(valid_temp())
+    staged = readings(spark, data_dir, staged).where(valid_temp())
     by_location = Window.partitionBy("location_key")
     scored = staged.select(
         "location_key",
@@ -93,13 +102,13 @@ def temperature_anomalies(spark: SparkSession, data_dir: str, threshold: float =
     return scored.select("location_key", "observation_hour", "temp", z.alias("z")).where(F.abs(F.col("z")) > threshold)
 
 
-def hottest_locations_per_day(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+def hottest_locations_per_day(spark: SparkSession, data_dir: str, k: int = 3, staged: DataFrame | None = None) -> DataFrame:
     """The k locations with the highest valid temperature of each day.
 
     The ``rank <= k`` filter lets Spark keep only k rows per day on each side
     of the shuffle, so no day's full location list is gathered in one task.
     """
-    staged = staged_archive(spark, data_dir).where(valid_temp())
+    staged = readings(spark, data_dir, staged).where(valid_temp())
     daily = staged.groupBy(utc_day(F.col("observation_hour")).alias("day"), "location_key").agg(
         F.max("temp").alias("max_temp")
     )
@@ -108,9 +117,9 @@ def hottest_locations_per_day(spark: SparkSession, data_dir: str, k: int = 3) ->
     return ranked.where(F.col("rank") <= k).select("day", F.col("rank").cast("int"), "location_key", "max_temp")
 
 
-def condition_frequency_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_frequency_per_day(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Readings per condition and day, with the share of that day's readings."""
-    staged = staged_archive(spark, data_dir).where(F.col("observation_hour").isNotNull())
+    staged = readings(spark, data_dir, staged).where(F.col("observation_hour").isNotNull())
     counts = staged.groupBy(utc_day(F.col("observation_hour")).alias("day"), "condition_key").agg(
         F.count(F.lit(1)).alias("readings")
     )
@@ -120,9 +129,9 @@ def condition_frequency_per_day(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def wind_direction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_direction_summary(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Wind rose per location: readings and mean speed in each of 16 compass sectors."""
-    staged = staged_archive(spark, data_dir).where(
+    staged = readings(spark, data_dir, staged).where(
         F.col("wind_deg").isNotNull() & in_range(F.col("wind_speed"), *VALID_WIND)
     )
     width = 360.0 / COMPASS_SECTORS
@@ -133,9 +142,9 @@ def wind_direction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_spells(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Maximal runs of consecutive rainy hours per location (gaps and islands)."""
-    staged = staged_archive(spark, data_dir).where(
+    staged = readings(spark, data_dir, staged).where(
         F.col("observation_hour").isNotNull() & F.col("weather_main").isin(*RAINY_CONDITIONS)
     )
     window = Window.partitionBy("location_key").orderBy("observation_hour")
@@ -151,9 +160,9 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("_island")
 
 
-def condition_changes_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def condition_changes_per_location(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Readings per location and how often the condition differs from the previous reading."""
-    staged = staged_archive(spark, data_dir).where(F.col("observation_hour").isNotNull())
+    staged = readings(spark, data_dir, staged).where(F.col("observation_hour").isNotNull())
     window = Window.partitionBy("location_key").orderBy("observation_hour")
     changed = staged.select(
         "location_key",
@@ -169,13 +178,13 @@ def condition_changes_per_location(spark: SparkSession, data_dir: str) -> DataFr
 CURRENT_COLUMNS = ("city_name", "country", "observation_hour", "entry_date", "temp", "weather_main", "weather_description")
 
 
-def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_conditions(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """The latest staged reading of every location.
 
     An aggregate (``max_by``) rather than a window: it combines map-side, so
     a location with many readings is reduced before the shuffle.
     """
-    staged = staged_archive(spark, data_dir).where(F.col("observation_hour").isNotNull())
+    staged = readings(spark, data_dir, staged).where(F.col("observation_hour").isNotNull())
     latest = staged.groupBy("location_key").agg(
         F.max_by(F.struct(*CURRENT_COLUMNS), F.col("observation_hour")).alias("_r")
     )
@@ -201,9 +210,9 @@ def location_freshness(spark: SparkSession, data_dir: str, as_of: dt.datetime |
     )
 
 
-def missing_hours_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_hours_per_location(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Hours with no reading between each location's first and last reading."""
-    staged = staged_archive(spark, data_dir).where(F.col("observation_hour").isNotNull())
+    staged = readings(spark, data_dir, staged).where(F.col("observation_hour").isNotNull())
     span = staged.groupBy("location_key").agg(
         F.min("observation_hour").alias("first_hour"),
         F.max("observation_hour").alias("last_hour"),
@@ -255,13 +264,13 @@ def approx_distinct_locations_per_day(spark: SparkSession, data_dir: str, rsd: f
     )
 
 
-def approx_temperature_quantiles_per_country(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_temperature_quantiles_per_country(spark: SparkSession, data_dir: str, accuracy: int = 10000, staged: DataFrame | None = None) -> DataFrame:
     """Approximate median and 90th percentile of valid staged temperatures per country.
 
     ``percentile_approx`` keeps a bounded sketch per group whose rank error is
     at most n / accuracy, and it returns values that occur in the data.
     """
-    staged = staged_archive(spark, data_dir).where(F.col("country").isNotNull() & valid_temp())
+    staged = readings(spark, data_dir, staged).where(F.col("country").isNotNull() & valid_temp())
     q = F.percentile_approx("temp", [0.5, 0.9], accuracy)
     return staged.groupBy("country").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")).select(
         "country", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
@@ -315,9 +324,9 @@ def condition_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where(F.col("variants") > 1)
 
 
-def duplicate_location_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_location_keys(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
     """Location keys held by more than one dimension row, with their distinct countries."""
-    dim = models.dim_location(staged_archive(spark, data_dir))
+    dim = models.dim_location(readings(spark, data_dir, staged))
     return dim.groupBy("location_key").agg(
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.collect_set("country")).alias("countries"),

@@ -59,3 +59,16 @@ def test_approx_quantiles_rank_bounds(spark, sf001):
             lo = sum(1 for x in values if x < v)
             hi = sum(1 for x in values if x <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n + 1
+
+
+def test_reports_from_a_stored_staging_table(spark, sf0001, tmp_path):
+    from cumulus import schemas
+    from cumulus.plans.warehouse import stage_observations
+    from cumulus.sources.tables import read_table, replace_table
+    from tests.conftest import rows_of
+
+    path = str(tmp_path / "stg")
+    replace_table(stage_observations(spark, sf0001), path, schemas.STAGING)
+    stored = read_table(spark, path, schemas.STAGING)
+    for report in (reports.rain_spells, reports.current_conditions, reports.hottest_locations_per_day):
+        assert rows_of(report(spark, sf0001, staged=stored)) == rows_of(report(spark, sf0001))
