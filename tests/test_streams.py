@@ -98,3 +98,17 @@ def test_compaction_keeps_results(spark):
     assert hs.compact_hourly_stats(spark, warehouse) == 2
     assert hs.compact_hourly_stats(spark, warehouse) == 2
     assert_same_rows(hs.hourly_stats(spark, warehouse), expected)
+
+
+def test_emitted_updates_hold_merged_totals(spark):
+    warehouse = tempfile.mkdtemp(prefix="cumulus-hourly-updates-")
+    raw = spark.read.schema(schemas.WEATHER_RAW).parquet(_odd("weather_raw"))
+    first = raw.where(F.pmod(F.col("run_id"), F.lit(2)) == 0)
+    second = raw.where(F.pmod(F.col("run_id"), F.lit(2)) == 1)
+    process = hs._process(spark, warehouse)
+    process(first, 0)
+    process(second, 1)
+    updates = spark.read.parquet(os.path.join(warehouse, "hourly_updates")).where("batch_id = 1").drop("batch_id")
+    touched = hs.partial_stats(hs.readings(second)).select(*hs.KEYS)
+    final = hs.hourly_stats(spark, warehouse).join(touched, hs.KEYS, "left_semi")
+    assert_same_rows(updates.select(*final.columns), [tuple(r) for r in final.collect()])
