@@ -160,6 +160,38 @@ def reject_reasons_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reject_rate_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested place: distinct requests, how many were rejected, the share, and the commonest reason.
+
+    Places are the request coordinates and name, not the answer's, so a place
+    the service never answers still shows up; NULL names or coordinates group
+    together. Ties between reasons go to the reason tested first (http, json,
+    missing, value).
+    """
+    place = ["lat", "lon", "city_name"]
+    requested = inputs.payloads(spark, data_dir).withColumnsRenamed({c: f"requested_{c}" for c in place})
+    classified = classify_payloads(requested, carry=tuple(f"requested_{c}" for c in place))
+    classified = classified.drop(*place).withColumnsRenamed({f"requested_{c}": c for c in place})
+    by_reason = classified.groupBy(*place, "reason").agg(F.count(F.lit(1)).alias("n"))
+    rejected = F.col("reason").isNotNull()
+    test_order = (
+        F.when(F.col("reason") == "http", 0).when(F.col("reason") == "json", 1)
+        .when(F.col("reason") == "missing", 2).otherwise(3)
+    )
+    per_place = by_reason.groupBy(*place).agg(
+        F.sum("n").alias("requests"),
+        F.sum(F.when(rejected, F.col("n")).otherwise(0)).alias("rejected"),
+        F.min_by(F.col("reason"), F.when(rejected, F.struct(-F.col("n"), test_order))).alias("top_reason"),
+    )
+    return per_place.select(
+        *place,
+        F.col("requests").cast("long"),
+        F.col("rejected").cast("long"),
+        (F.col("rejected") / F.col("requests")).alias("share"),
+        "top_reason",
+    )
+
+
 def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request list validated: distinct places with usable coordinates.
 

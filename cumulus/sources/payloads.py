@@ -81,20 +81,26 @@ def _convert_sql(raw: str, kind: str) -> str:
     raise ValueError(kind)
 
 
-def flatten_payloads(payloads: DataFrame, body_col: str = "body", fetched_at_col: str = "fetched_at") -> DataFrame:
+def flatten_payloads(
+    payloads: DataFrame,
+    body_col: str = "body",
+    fetched_at_col: str = "fetched_at",
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Parse every lookup and classify it.
 
     Returns the request columns, the twenty landing columns (NULL unless the
     lookup lands) and ``reason``: NULL for a landing row, otherwise one of
     ``http``, ``json``, ``missing`` or ``value``. Values come from the body,
-    not from the request; ``entry_date`` is the fetch time.
+    not from the request; ``entry_date`` is the fetch time. Columns named in
+    ``carry`` (such as the requested coordinates) are passed through.
 
     The work is split into projections (parse once, extract each path once,
     convert once, then classify) so no expression is evaluated twice. The
     projections are written as SQL expressions so that each is handed to
     Spark in one call instead of hundreds of small ones.
     """
-    keep = ["request_id", "run_id", "status", "error", fetched_at_col]
+    keep = ["request_id", "run_id", "status", "error", fetched_at_col, *carry]
     parsed = payloads.select(*keep, body_col, parse_document(F.col(body_col)).alias("_doc"))
     extracted = parsed.select(
         *keep,
@@ -126,19 +132,19 @@ def flatten_payloads(payloads: DataFrame, body_col: str = "body", fetched_at_col
         for f in schemas.LANDING.fields
     ]
     classified = converted.selectExpr(
-        "request_id", "run_id", *landing, f"{reason} AS reason", "error", f"{fetched_at_col} AS fetched_at"
+        "request_id", "run_id", *landing, f"{reason} AS reason", "error", f"{fetched_at_col} AS fetched_at", *carry
     )
     return classified.withColumn("error", mask_secrets(F.col("error")))
 
 
-def classify_payloads(payloads: DataFrame) -> DataFrame:
+def classify_payloads(payloads: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flatten and keep one row per request: a request delivered twice counts once.
 
     Copies of a request are identical, so any copy may stand for it. The
     duplicate check runs on the flattened rows, not on the raw bodies, so the
     shuffle carries compact typed columns instead of JSON text.
     """
-    return flatten_payloads(payloads).dropDuplicates(["request_id"])
+    return flatten_payloads(payloads, carry=carry).dropDuplicates(["request_id"])
 
 
 def split_payloads(classified: DataFrame) -> tuple[DataFrame, DataFrame]:

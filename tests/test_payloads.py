@@ -136,3 +136,21 @@ def test_landed_plus_rejected_is_every_request(spark):
     ids = {r[0] for r in landed.select("request_id").collect()} | {r[0] for r in rejects.select("request_id").collect()}
     assert ids == {c[1][0] for c in CASES}
     assert landed.count() + rejects.count() == len(CASES)
+
+
+def test_reject_rate_per_location_adds_up(spark, sf001):
+    from cumulus.plans import intake
+
+    rates = intake.reject_rate_per_location(spark, sf001).collect()
+    rejects = intake.payload_rejects(spark, sf001)
+    landed = intake.land_payloads(spark, sf001)
+    assert sum(r["requests"] for r in rates) == rejects.count() + landed.count()
+    assert sum(r["rejected"] for r in rates) == rejects.count()
+    for r in rates:
+        assert (r["top_reason"] is None) == (r["rejected"] == 0)
+        assert 0.0 <= r["share"] <= 1.0
+    reasons = {}
+    for row in rejects.collect():
+        reasons.setdefault(row["reason"], 0)
+        reasons[row["reason"]] += 1
+    assert {r["top_reason"] for r in rates if r["top_reason"]} <= set(reasons)
