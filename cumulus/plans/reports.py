@@ -26,7 +26,7 @@ from cumulus.functions import (
     whole_seconds_between,
 )
 from cumulus.plans import models
-from cumulus.plans.warehouse import STAGED_ROWS_SQL, staged_archive
+from cumulus.plans.warehouse import LOCATION_KEY_SQL, STAGED_ROWS_SQL, staged_archive
 from cumulus.sources import inputs
 
 VALID_TEMP = (-50.0, 60.0)
@@ -337,10 +337,7 @@ def duplicate_location_keys(spark: SparkSession, data_dir: str, staged: DataFram
 # what each query above returns; the test suite compares the Spark results with it.
 
 _VALID = "temp is not null and temp between -50 and 60"
-_RAW_KEY = """md5(concat_ws('|',
-    regexp_replace(cast(latitude as varchar), '\\.?0+$', ''),
-    regexp_replace(cast(longitude as varchar), '\\.?0+$', ''),
-    city_name))"""
+_RAW_KEY = LOCATION_KEY_SQL
 
 DAILY_TEMPERATURE_SUMMARY_SQL = f"""
 with staged as ({STAGED_ROWS_SQL})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cumulus.plans.warehouse import LOCATION_KEY_SQL
 from cumulus.session import new_folder
 from cumulus.sources.tables import table_path
 from cumulus.streaming.hourly_stats import hourly_stats, run_hourly_stats
@@ -24,12 +25,9 @@ def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_history(spark, warehouse)
 
 
-STREAM_HOURLY_STATS_SQL = """
+STREAM_HOURLY_STATS_SQL = f"""
 with r as (
-    select md5(concat_ws('|',
-            regexp_replace(cast(latitude as varchar), '\\.?0+$', ''),
-            regexp_replace(cast(longitude as varchar), '\\.?0+$', ''),
-            city_name)) as location_key,
+    select {LOCATION_KEY_SQL} as location_key,
         date_trunc('hour', entry_date) as observation_hour, temp, wind_speed
     from weather_raw where entry_date is not null)
 select location_key, observation_hour, count(*) as rows,
