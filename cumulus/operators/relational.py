@@ -40,7 +40,14 @@ def dimension(df: DataFrame, key: str, attrs: Sequence[str]) -> DataFrame:
     return df.select(key, *attrs).distinct()
 
 
-def unseen(df: DataFrame, existing: DataFrame | None, keys: Sequence[str], nullable: Sequence[str] = ()) -> DataFrame:
+def unseen(
+    df: DataFrame,
+    existing: DataFrame | None,
+    keys: Sequence[str],
+    nullable: Sequence[str] = (),
+    df_has_nulls: bool | None = None,
+    existing_has_nulls: bool | None = None,
+) -> DataFrame:
     """Rows of ``df`` whose key is not held by ``existing`` (``NOT IN`` semantics).
 
     ``keys`` must be equal. A column listed in ``nullable`` also matches when
@@ -50,6 +57,11 @@ def unseen(df: DataFrame, existing: DataFrame | None, keys: Sequence[str], nulla
     The NULL rule is split into three equi anti joins instead of one join with
     an ``OR`` condition, so every join stays a hash or sort-merge join on its
     keys and never compares all pairs within a hot key.
+
+    ``df_has_nulls`` or ``existing_has_nulls`` may be passed as ``False`` when
+    that side is known to hold no NULL in the nullable columns; the join only
+    such rows need is then left out, saving a scan and a shuffle of
+    ``existing``.
     """
     if existing is None:
         return df
@@ -67,11 +79,11 @@ def unseen(df: DataFrame, existing: DataFrame | None, keys: Sequence[str], nulla
     blocking_keys = existing.where(any_null).select(*keys).distinct()
     all_keys = existing.select(*keys).distinct()
 
-    complete = (
-        df.where(~any_null)
-        .join(existing.where(~any_null).select(*full), on=full, how="left_anti")
-        .join(blocking_keys, on=keys, how="left_anti")
-    )
+    complete = df.where(~any_null).join(existing.where(~any_null).select(*full), on=full, how="left_anti")
+    if existing_has_nulls is not False:
+        complete = complete.join(blocking_keys, on=keys, how="left_anti")
+    if df_has_nulls is False:
+        return complete
     # A row with a NULL in a nullable column is blocked by any existing row of its key.
     partial = df.where(any_null).join(all_keys, on=keys, how="left_anti")
     return complete.unionByName(partial)

@@ -149,13 +149,26 @@ def fact_snapshot(staged: DataFrame, locations: DataFrame, conditions: DataFrame
     ).select(*schemas.names(schemas.FACT_WEATHER))
 
 
-def fact_history(staged: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def fact_history(
+    staged: DataFrame,
+    existing: DataFrame | None = None,
+    staged_has_null_dates: bool | None = None,
+    history_has_null_dates: bool | None = None,
+) -> DataFrame:
     """Staged rows whose (entry_date, location_key) history does not hold yet.
 
     A NULL entry_date on either side counts as a match once the location
-    matches, so a replayed batch appends nothing.
+    matches, so a replayed batch appends nothing. Passing ``False`` for a side
+    known to hold no NULL entry_date leaves the join for such rows out.
     """
     rows = staged.select(*HISTORY_COLUMNS)
     if existing is None:
         return rows
-    return unseen(rows, existing.select("location_key", "entry_date"), ["location_key"], nullable=["entry_date"])
+    return unseen(
+        rows,
+        existing.select("location_key", "entry_date"),
+        ["location_key"],
+        nullable=["entry_date"],
+        df_has_nulls=staged_has_null_dates,
+        existing_has_nulls=history_has_null_dates,
+    )

@@ -115,14 +115,24 @@ def history_candidates(
     return touched.unionByName(stored.where(F.col(HISTORY_PARTITION).isNull()))
 
 
-def append_history(spark: SparkSession, warehouse: str, staged: DataFrame, has_null_dates: bool | None = None) -> int:
+def append_history(
+    spark: SparkSession,
+    warehouse: str,
+    staged: DataFrame,
+    has_null_dates: bool | None = None,
+    history_has_null_dates: bool | None = None,
+) -> int:
     """Append a staged batch's unseen readings to history; returns rows appended.
 
-    ``has_null_dates`` may be passed when already known, saving one job.
+    ``has_null_dates`` (whether the batch holds a NULL entry_date) may be
+    passed when already known, saving one job; with ``history_has_null_dates``
+    known too, the joins that only NULL-dated rows need are left out.
     """
     path = table_path(warehouse, "fact_weather_history")
+    if has_null_dates is None and exists(spark, path):
+        has_null_dates = not staged.where(F.col("entry_date").isNull()).isEmpty()
     existing = history_candidates(spark, path, staged, has_null_dates)
-    fresh = models.fact_history(staged, existing)
+    fresh = models.fact_history(staged, existing, has_null_dates, history_has_null_dates)
     fresh = fresh.withColumn(HISTORY_PARTITION, F.col("entry_date").cast("date"))
     return append_batch(fresh, path, HISTORY_STORED, partition_by=[HISTORY_PARTITION])
 
