@@ -93,24 +93,14 @@ def write_rejects(rejects: DataFrame, warehouse: str, batch_id: str) -> int:
     return int(obs.get.get("rows", 0))
 
 
-def history_candidates(
-    spark: SparkSession, path: str, staged: DataFrame, has_null_dates: bool | None = None
-) -> DataFrame | None:
-    """The part of stored history a staged batch can collide with.
+def history_candidates(spark: SparkSession, path: str, dated: DataFrame) -> DataFrame:
+    """The part of stored history that rows with an entry date can collide with.
 
     Rows of the batch's entry days plus the NULL-day partition; a semi join on
-    the day lets Spark prune history partitions at run time. A batch holding a
-    NULL entry date can collide with any day of its locations, so it is
-    compared with all of history.
+    the day lets Spark prune history partitions at run time.
     """
-    if not exists(spark, path):
-        return None
     stored = read_table(spark, path, schemas.FACT_HISTORY, {HISTORY_PARTITION: T.DateType()}, keep_partition_columns=True)
-    if has_null_dates is None:
-        has_null_dates = not staged.where(F.col("entry_date").isNull()).isEmpty()
-    if has_null_dates:
-        return stored
-    days = staged.select(F.col("entry_date").cast("date").alias(HISTORY_PARTITION)).distinct()
+    days = dated.select(F.col("entry_date").cast("date").alias(HISTORY_PARTITION)).distinct()
     touched = stored.join(days, on=HISTORY_PARTITION, how="left_semi")
     return touched.unionByName(stored.where(F.col(HISTORY_PARTITION).isNull()))
 
@@ -124,15 +114,27 @@ def append_history(
 ) -> int:
     """Append a staged batch's unseen readings to history; returns rows appended.
 
-    ``has_null_dates`` (whether the batch holds a NULL entry_date) may be
-    passed when already known, saving one job; with ``history_has_null_dates``
-    known too, the joins that only NULL-dated rows need are left out.
+    Rows with an entry date are compared only with the history days they
+    touch. A row without one collides with any reading of its location, so
+    it is compared with the distinct locations of history, which combine
+    map-side; no step shuffles the whole of history. ``has_null_dates``
+    (whether the batch holds a NULL entry_date) may be passed when already
+    known, saving one job; with ``history_has_null_dates`` known too, the
+    join for stored NULL-dated rows is left out when there are none.
     """
     path = table_path(warehouse, "fact_weather_history")
-    if has_null_dates is None and exists(spark, path):
-        has_null_dates = not staged.where(F.col("entry_date").isNull()).isEmpty()
-    existing = history_candidates(spark, path, staged, has_null_dates)
-    fresh = models.fact_history(staged, existing, has_null_dates, history_has_null_dates)
+    if not exists(spark, path):
+        fresh = models.fact_history(staged)
+    else:
+        if has_null_dates is None:
+            has_null_dates = not staged.where(F.col("entry_date").isNull()).isEmpty()
+        dated = staged.where(F.col("entry_date").isNotNull()) if has_null_dates else staged
+        existing = history_candidates(spark, path, dated)
+        fresh = models.fact_history(dated, existing, False, history_has_null_dates)
+        if has_null_dates:
+            locations = read_table(spark, path, schemas.FACT_HISTORY).select("location_key").distinct()
+            undated = models.fact_history(staged.where(F.col("entry_date").isNull()))
+            fresh = fresh.unionByName(undated.join(locations, on="location_key", how="left_anti"))
     fresh = fresh.withColumn(HISTORY_PARTITION, F.col("entry_date").cast("date"))
     return append_batch(fresh, path, HISTORY_STORED, partition_by=[HISTORY_PARTITION])
 

@@ -109,3 +109,39 @@ def test_gate_stops_before_dimensions(spark):
     assert all(written[t] == 0 for t in ("dim_location", "dim_condition", "dim_time", "fact_weather", "fact_weather_history"))
     checks = spark.read.parquet(f"{warehouse}/landing_checks").collect()
     assert [(r["rule_id"], r["passed"]) for r in checks] == [(7, False)]
+
+
+def _place(city, lat, entry, run_id):
+    return row("GB", city, lat, "0.12", "Clouds", "few clouds", "10", 80, "4.1", None, 10000, entry, run_id)
+
+
+@pytest.mark.parametrize("hinted", [False, True])
+def test_history_append_with_undated_readings(spark, hinted):
+    """An undated reading is blocked by any stored reading of its place, on any day; a stored
+    undated reading blocks every later reading of its place."""
+    from cumulus.plans.refresh import append_history
+
+    def day(d):
+        return dt.datetime(2024, 1, d, 10, 5)
+
+    # Made-up readings over three days, some without an entry date.
+    batches = [
+        [_place("Alpha", "51.1", day(1), 1), _place("Beta", "51.2", day(1), 1)],
+        [_place("Alpha", "51.1", None, 2), _place("Beta", "51.2", day(2), 2),
+         _place("Gamma", "51.3", None, 2), _place("Delta", "51.4", day(3), 2)],
+        [_place("Gamma", "51.3", day(5), 3), _place("Delta", "51.4", day(3), 3),
+         _place("Epsilon", "51.5", None, 3)],
+    ]
+    warehouse = tempfile.mkdtemp(prefix="cumulus-undated-")
+    appended, history_nulls = [], False
+    for rows in batches:
+        staged = models.stage(spark.createDataFrame(rows, schemas.WEATHER_RAW))
+        nulls = any(r[19] is None for r in rows)
+        hints = {"has_null_dates": nulls, "history_has_null_dates": history_nulls} if hinted else {}
+        appended.append(append_history(spark, warehouse, staged, **hints))
+        history_nulls = history_nulls or nulls
+    assert appended == [2, 3, 1]
+    history = read_warehouse_table(spark, warehouse, "fact_weather_history")
+    got = sorted(((r["city_name"], r["entry_date"]) for r in history.collect()), key=repr)
+    assert got == sorted([("Alpha", day(1)), ("Beta", day(1)), ("Beta", day(2)), ("Gamma", None),
+                          ("Delta", day(3)), ("Epsilon", None)], key=repr)
