@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cumulus.session import new_folder
+
+
+def stored(spark: SparkSession, table: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once and read it back.
+
+    Cuts the lineage, survives lost executors, and gives the optimizer the
+    table's real size, so that it broadcasts the table only when it is small.
+    """
+    folder = new_folder(spark, purpose)
+    table.write.parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
