@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import decontamination, mixing, quality_rules, sharding, simhash, url_filters
+from cumulus.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filters,
+)
+from cumulus.llm.labelled import is_held_out
 from cumulus.sources.inputs import input_path
 
 # Host, path and verdict of the rules that pages are judged by.
@@ -60,6 +72,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence notice in the documents, how complete it is and where it stands."""
+    return licenses.license_notices(_table(spark, data_dir, "documents"))
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every encoded length as a context limit: documents, tokens, quantile and truncated total."""
+    return token_counts.length_histogram(spark, _table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, learnt from the labels outside the held-out fold."""
+    scores = toxicity.toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scores.select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "flagged")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learnt from the labels outside the held-out fold."""
+    scores = quality_classifier.quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return scores.select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, the URL rule that fits best and its verdict."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
