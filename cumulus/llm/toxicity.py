@@ -68,11 +68,11 @@ class TextNetwork:
 
     def strongest(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's greatest response in one text and its position."""
-        padded = np.zeros((len(responses) + PADDING, *responses.shape[1:]), np.float32)
+        padded = np.zeros((max(len(responses), 1) + PADDING, *responses.shape[1:]), np.float32)
         padded[: len(responses)] = responses
         values, places, offset, last = [], [], 0, len(padded) - PADDING
         for width in WIDTHS:
-            total = sum(padded[i : i + max(last, 1), offset + i] for i in range(width))
+            total = sum(padded[i : i + last, offset + i] for i in range(width))
             at = total.argmax(0)
             places.append(at)
             values.append(total[at, np.arange(FILTERS)])
