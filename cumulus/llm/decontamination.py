@@ -81,10 +81,11 @@ def contamination(
         spark,
         marked.join(known, "mark", "left").groupBy("id").agg(
             F.max("n_words").alias("n_words"), F.coalesce(F.bool_or("known"), F.lit(False)).alias("suspect")),
-        "suspects")
+        "judged")
 
-    suspects = judged.where("suspect").select("id")
-    windows = words.join(suspects, "id", "left_semi").select("id", F.explode(F.concat(*[
+    suspects = stored(spark, judged.where("suspect").select("id"), "suspects")
+    doubtful = texts.join(suspects, "id", "left_semi").select("id", alphanumeric_words(F.col("text")).alias("words"))
+    windows = doubtful.select("id", F.explode(F.concat(*[
         F.transform(run_hashes(F.col("words"), length), lambda hash, at: F.struct(
             at.alias("at"), F.lit(length).alias("length"), hash.alias("hash")))
         for length in lengths
