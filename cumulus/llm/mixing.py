@@ -11,6 +11,8 @@ hypergeometric law and no block lands twice.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,76 +71,94 @@ def split_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return dealt.select("source", "block", "shard")
 
 
-def _cell(id_column: str, cells: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(id_column)), cells)
+@dataclass(frozen=True)
+class MixPlan:
+    """What decides how often a document is drawn and where its copies go. All tables are small."""
+
+    sources: DataFrame  # one row per source: sizes, target, whole passes, cells and blocks
+    edges: DataFrame  # per source the cell that is taken in part
+    fitting: DataFrame  # per source the ids taken from that cell
+    blocks: DataFrame  # the shard of every block of every source
+    seed: int
+
+
+def _placed(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Rows (id, source, ...) with their source's plan and their cell in it."""
+    return rows.join(
+        sources.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))
+    ).withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), "id"), "cells"))
 
 
-def mix_sources(
+def plan_mix(
     spark: SparkSession, docs: DataFrame, weights: DataFrame | None = None, shards: int = 24,
     most_passes: int = 3, blocks_per_shard: int = 64, cell_rows: int = 1000, seed: int = 17,
     id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-) -> tuple[DataFrame, DataFrame]:
-    """Plan the mix: (draws, sources).
+) -> tuple[MixPlan, DataFrame]:
+    """Decide the mix: the plan, and a table (id, source, size) of all documents.
 
-    ``draws`` has a row for each document and copy: (id, size, source, copy,
-    mix_shard, mix_order), with copy and what follows NULL for a document that
-    the mix leaves out. ``sources`` has (source, source_size, target).
     ``weights`` is a table (source, weight > 0); without it the weights are 1, 2
     and 3 in turn. Sizes count words between white space; a NULL text has none,
     NULL is a source like any other. Rows that repeat an id are taken or left
-    together. Everything follows from ids and the seed, so reruns agree.
+    together. Everything follows from ids and the seed, so reruns agree. The
+    tables of the plan have a row per source, per block (``shards`` times
+    ``blocks_per_shard``) or per document of one cell in each source.
     """
     sizes = stored(spark, docs.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"),
         F.size(whitespace_words(F.col(text_column))).cast("long").alias("size")), "mix-sizes")
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
-    totals = stored(spark, totals, "mix-sources")
+    totals = stored(spark, sizes.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("source_rows")), "mix-sources")
     chosen = cyclic_weights(totals) if weights is None else weights
-    weighed = totals.join(chosen.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named")))
+    weighed = totals.join(
+        chosen.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))).drop("named")
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
-    share = F.coalesce(F.col("target") / F.nullif(F.sum("target").over(Window.partitionBy()), F.lit(0.0)), F.lit(0.0))
-    plan = stored(spark, source_targets(weighed.drop("named"), most_passes).select(
+    share = F.coalesce(F.try_divide("target", F.sum("target").over(Window.partitionBy())), F.lit(0.0))
+    sources = stored(spark, source_targets(weighed, most_passes).select(
         "source", "source_size", "target", passes.alias("passes"),
         (F.col("target") - F.col("source_size") * passes).alias("rest"),
         F.ceil(F.col("source_rows") / cell_rows).alias("cells"),
         F.greatest(F.lit(1), F.round(share * shards * blocks_per_shard)).cast("int").alias("blocks")), "mix-plan")
-    named = plan.withColumnRenamed("source", "named")
-    same_source = F.col("source").eqNullSafe(F.col("named"))
-    placed = sizes.join(named, same_source).withColumn("cell", _cell("id", F.col("cells"), seed))
 
+    placed = _placed(sizes, sources, seed)
     cells = placed.groupBy("named", "cell").agg(F.sum("size").alias("cell_size"), F.first("rest").alias("rest"))
     upto = F.sum("cell_size").over(Window.partitionBy("named").orderBy("cell"))
-    last = stored(
+    room = F.col("rest") - F.col("upto") + F.col("cell_size")
+    edges = stored(
         spark,
-        cells.withColumn("upto", upto).where("upto > rest").groupBy("named").agg(
-            F.min_by(F.struct("cell", (F.col("rest") - F.col("upto") + F.col("cell_size")).alias("room")), "cell")
-            .alias("last")).select("named", "last.*"), "mix-last-cells")
-    edge = last.select(F.col("named").alias("edge"), F.col("cell").alias("edge_cell"), "room")
-    to_edge = F.col("named").eqNullSafe(F.col("edge"))
+        cells.withColumn("upto", upto).where("upto > rest").groupBy("named")
+        .agg(F.min(F.struct("cell", room.alias("room"))).alias("first"))
+        .select(F.col("named").alias("edge"), F.col("first.cell").alias("edge_cell"), "first.room"), "mix-edges")
     fitting = (
-        placed.join(edge, to_edge & (F.col("cell") == F.col("edge_cell")))
+        placed.join(edges, F.col("named").eqNullSafe(F.col("edge")) & (F.col("cell") == F.col("edge_cell")))
         .groupBy("named", "id").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
         .groupBy("named").agg(F.collect_list(F.struct("size", "id")).alias("docs"), F.first("room").alias("room"))
-        .select("named", F.explode(_that_fit(F.col("docs"), F.col("room"))).alias("picked")))
-    picked = fitting.select(F.col("named").alias("picked_source"), "picked")
-
-    copies = F.col("passes") + F.when(
-        F.col("edge_cell").isNull() | (F.col("cell") < F.col("edge_cell")) | F.col("picked").isNotNull(), 1).otherwise(0)
-    drawn = (
-        placed.join(edge, to_edge, "left")
-        .join(picked, F.col("source").eqNullSafe(F.col("picked_source")) & F.col("id").eqNullSafe(F.col("picked"))
-              & (F.col("cell") == F.col("edge_cell")), "left")
-        .select("id", "size", "source", "blocks", copies.alias("copies"))
-        .select("id", "size", "source", "blocks", F.explode_outer(
-            F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))).alias("copy"))
-        .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "copy", "id"), "blocks")))
-    dealt = split_blocks(plan.select("source", "blocks"), shards, seed)
-    dealt = stored(spark, dealt.select(F.col("source").alias("named"), F.col("block").alias("drawn"), "shard"), "mix-blocks")
-    draws = drawn.join(
-        dealt, same_source & (F.col("block") == F.col("drawn")) & F.col("copy").isNotNull(), "left"
-    ).select("id", "size", "source", "copy", F.col("shard").alias("mix_shard"),
-             F.when(F.col("copy").isNotNull(), F.xxhash64("id", "copy", F.lit(seed + 1))).alias("mix_order"))
-    return draws, plan.select("source", "source_size", "target")
+        .select(F.col("named").alias("fit_source"), F.explode(_that_fit(F.col("docs"), F.col("room"))).alias("fit_id")))
+    blocks = split_blocks(sources.select("source", "blocks"), shards, seed).select(
+        F.col("source").alias("block_source"), F.col("block").alias("block_number"), "shard")
+    return MixPlan(sources, edges, stored(spark, fitting, "mix-fitting"), stored(spark, blocks, "mix-blocks"), seed), sizes
+
+
+def draw_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
+    """Add ``copy``, ``mix_shard`` and ``mix_order`` to rows (id, source, ...), one row per copy.
+
+    A document that the mix leaves out has one row with these three NULL. The
+    rows meet only the plan's small tables, so wide rows need no shuffle here.
+    """
+    partly = F.col("edge_cell").isNull() | (F.col("cell") < F.col("edge_cell")) | F.col("fit_source_found")
+    copies = F.col("passes") + F.coalesce(partly, F.lit(False)).cast("int")
+    fitting = plan.fitting.withColumn("fit_source_found", F.lit(True))
+    counted = (
+        _placed(rows, plan.sources.select("source", "passes", "cells", "blocks"), plan.seed)
+        .join(plan.edges.drop("room"), F.col("named").eqNullSafe(F.col("edge")), "left")
+        .join(fitting, F.col("source").eqNullSafe(F.col("fit_source")) & F.col("id").eqNullSafe(F.col("fit_id")), "left")
+        .withColumn("copies", copies))
+    drawn = counted.select(*rows.columns, "blocks", F.explode_outer(
+        F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))).alias("copy"))
+    block = F.when(F.col("copy").isNotNull(), F.pmod(F.xxhash64(F.lit(plan.seed), "copy", "id"), "blocks"))
+    order = F.when(F.col("copy").isNotNull(), F.xxhash64("id", "copy", F.lit(plan.seed + 1)))
+    return drawn.withColumn("block", block).join(
+        plan.blocks, F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("block_number")), "left"
+    ).select(*rows.columns, "copy", F.col("shard").alias("mix_shard"), order.alias("mix_order"))
 
 
 def _that_fit(docs: Column, room: Column) -> Column:
@@ -156,15 +176,14 @@ def _that_fit(docs: Column, room: Column) -> Column:
 
 def mixed_documents(
     spark: SparkSession, docs: DataFrame, weights: DataFrame | None = None, shards: int = 24,
-    id_column: str = "doc_id", **options,
+    id_column: str = "doc_id", source_column: str = "source", **options,
 ) -> DataFrame:
     """The mixed corpus: every drawn copy of every document, shuffled within its shard.
 
     Columns stay as they were. A document drawn more than once appears as often.
     """
-    draws, _ = mix_sources(spark, docs, weights, shards, id_column=id_column, **options)
-    chosen = draws.where("copy is not null").select("id", "mix_shard", "mix_order", "copy").distinct()
+    plan, _ = plan_mix(spark, docs, weights, shards, id_column=id_column, source_column=source_column, **options)
+    rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.struct("*").alias("doc"))
     return (
-        docs.join(chosen, docs[id_column].eqNullSafe(F.col("id")))
-        .repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", "mix_order")
-        .select(*[docs[column] for column in docs.columns]))
+        draw_copies(rows, plan).where("copy is not null")
+        .repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", "mix_order").select("doc.*"))
