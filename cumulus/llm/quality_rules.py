@@ -94,9 +94,15 @@ def style_rules(m: Mapping[str, Column]) -> dict[str, Column]:
     }
 
 
-def sample_texts(spark: SparkSession, docs: DataFrame, rows: int = 1000) -> DataFrame:
-    """A stored sample of at most ``rows`` rows to measure rules on."""
-    return stored(spark, docs.sample(fraction=0.2, seed=7).limit(rows), "rule-sample")
+def sample_texts(
+    spark: SparkSession, docs: DataFrame, text_column: str, rows: int = 200, longest: int = 100_000
+) -> DataFrame:
+    """The first ``rows`` texts of at most ``longest`` characters, to measure rules on.
+
+    Reads only as many partitions as it takes to find them.
+    """
+    texts = docs.select(text_column).where(F.length(text_column) <= longest).take(rows)
+    return spark.createDataFrame([tuple(row) for row in texts], f"`{text_column}` string")
 
 
 def cascade_order(sample: DataFrame, rules: Mapping[str, Column]) -> list[str]:
@@ -129,7 +135,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, text_column: str = "te
     """
     text = F.col(text_column)
     alone = text_measures(text)
-    sample = sample_texts(spark, docs.select(text_column))
+    sample = sample_texts(spark, docs, text_column)
     order = cascade_order(sample, base_rules(alone) | style_rules(alone))
 
     def verdict(words: Column) -> Column:
@@ -151,7 +157,7 @@ def judge_texts(
     """
     texts = docs.select(F.col(id_column), F.col(text_column).alias("_text"))
     alone = text_measures(F.col("_text"))
-    order = cascade_order(sample_texts(spark, texts), base_rules(alone) | style_rules(alone))
+    order = cascade_order(sample_texts(spark, texts, "_text"), base_rules(alone) | style_rules(alone))
     reported = {name: column for name, column in text_measures(F.col("_text"), F.col("_words")).items()
                 if name != "n_capitals"}
     known = {name: F.col(name) for name in reported} | {"n_capitals": alone["n_capitals"]}
