@@ -7,8 +7,16 @@ from pyspark.sql import functions as F
 
 
 def parse_document(text: Column) -> Column:
-    """Parse JSON text once into a ``variant``; NULL for invalid JSON or a repeated key."""
-    return F.try_parse_json(text)
+    """Parse JSON text once into a ``variant``; NULL for invalid JSON or a repeated key.
+
+    The parser stops after the first value, so the text is wrapped in an array
+    that closes with the text's own hash: only a text that is one whole value
+    leaves the hash in second place.
+    """
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(wrapped, "$[1]", "long") == mark
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def json_field(doc: Column, path: str, dtype: str = "variant") -> Column:

@@ -14,7 +14,7 @@ from cumulus.sources.payloads import classify_payloads, land_payloads
 
 # A made-up lookup answer used as the base of every case below.
 BASE = {
-    "name": "Alpha", "coord": {"lat": 51.51, "lon": 0.12},
+    "name": "Alpha", "coord": {"lat": 47.25, "lon": 8.61},
     "sys": {"country": "GB", "sunrise": 1704096000, "sunset": 1704124800},
     "weather": [{"main": "Clouds", "description": "few clouds"}],
     "main": {"temp": 10, "feels_like": 8.5, "temp_min": 8, "temp_max": 12, "pressure": 1013, "humidity": 80},
@@ -23,7 +23,7 @@ BASE = {
 FETCHED = dt.datetime(2024, 1, 1, 11, 5)
 # A made-up API key, as it would appear in a client's error text.
 SECRET = "fd92f9b46c607ecae3b36f303e4ac66a"
-URL = f"https://wx.example.invalid/data/2.5/weather?appid={SECRET}&units=metric&lat=51.51&lon=0.12"
+URL = f"https://wx.example.invalid/data/2.5/weather?appid={SECRET}&units=metric&lat=47.25&lon=8.61"
 
 
 def doc(change=None) -> str:
@@ -34,7 +34,7 @@ def doc(change=None) -> str:
 
 
 def lookup(request_id, body, status=200, error=None):
-    return (request_id, 1, 51.51, 0.12, "Alpha", status, body, error, FETCHED)
+    return (request_id, 1, 47.25, 8.61, "Alpha", status, body, error, FETCHED)
 
 
 def _set(path, value):
@@ -79,6 +79,13 @@ CASES = [
     ("top-level array", lookup(20, "[1, 2]"), "json"),
     ("body null", lookup(21, None), "json"),
     ("html with 200", lookup(22, "<html>ok</html>"), "json"),
+    ("text after the object", lookup(23, doc() + " x"), "json"),
+    ("two objects", lookup(24, doc() + doc()), "json"),
+    ("extra brace", lookup(25, doc() + "}"), "json"),
+    ("extra bracket", lookup(26, doc() + "]x"), "json"),
+    ("two listed objects", lookup(27, doc() + ',"end"'), "json"),
+    ("closing mark of its own", lookup(28, doc() + ',"end"]'), "json"),
+    ("white space around", lookup(29, f" \n{doc()}\n "), None),
 ]
 
 
@@ -97,7 +104,7 @@ def test_reason(classified, name, row, reason):
 
 def test_base_values(classified):
     r = classified[1]
-    assert (r["country"], r["city_name"], r["latitude"], r["longitude"]) == ("GB", "Alpha", Decimal("51.51"), Decimal("0.12"))
+    assert (r["country"], r["city_name"], r["latitude"], r["longitude"]) == ("GB", "Alpha", Decimal("47.25"), Decimal("8.61"))
     assert (r["weather_main"], r["weather_description"]) == ("Clouds", "few clouds")
     assert (r["temp"], r["feels_like"], r["pressure"], r["humidity"]) == (Decimal(10), Decimal("8.5"), 1013, 80)
     assert (r["wind_speed"], r["wind_deg"], r["wind_gust"], r["cloudiness"], r["visibility"]) == (

@@ -29,15 +29,15 @@ def row(country, city, lat, lon, main, desc, temp, humidity, wind, gust, visibil
 
 # Made-up readings: batch A runs at 11:10, batch B at 11:40; row 5 replays row 2.
 BATCH_A = [
-    row("GB", "Alpha", "51.51", "0.12", "Clouds", "few clouds", "10", 80, "4.1", None, 10000, T(10, 5), 1),
-    row("GB", "Alpha", "51.51", "0.12", "Rain", "light rain", "11.5", 85, "5", "7.2", None, T(10, 45), 1),
-    row("KG", "Beta", "40.71", "74", "Clear", "clear sky", "-50", 0, "0", None, 10000, T(10, 10), 1),
-    row("KG", "Beta", "40.71", "74", "Clear", "clear sky", "60.01", 101, "150", None, 0, T(11, 0), 1),
+    row("GB", "Alpha", "47.25", "8.61", "Clouds", "few clouds", "10", 80, "4.1", None, 10000, T(10, 5), 1),
+    row("GB", "Alpha", "47.25", "8.61", "Rain", "light rain", "11.5", 85, "5", "7.2", None, T(10, 45), 1),
+    row("KG", "Beta", "-33.45", "18", "Clear", "clear sky", "-50", 0, "0", None, 10000, T(10, 10), 1),
+    row("KG", "Beta", "-33.45", "18", "Clear", "clear sky", "60.01", 101, "150", None, 0, T(11, 0), 1),
 ]
 BATCH_B = [
-    row("GB", "Alpha", "51.51", "0.12", "Rain", "light rain", "11.5", 85, "5", "7.2", None, T(10, 45), 2),
-    row("KG", "Beta", "40.71", "74", "Clouds", "few clouds", "0", 50, "1", None, 9000, T(11, 30), 2),
-    row(None, "Gamma", "52.36", "4.9", "Rain", "light rain", "21.3", 100, "150.01", "3", 8000, T(11, 35), 2),
+    row("GB", "Alpha", "47.25", "8.61", "Rain", "light rain", "11.5", 85, "5", "7.2", None, T(10, 45), 2),
+    row("KG", "Beta", "-33.45", "18", "Clouds", "few clouds", "0", 50, "1", None, 9000, T(11, 30), 2),
+    row(None, "Gamma", "60.42", "5.3", "Rain", "light rain", "21.3", 100, "150.01", "3", 8000, T(11, 35), 2),
 ]
 
 TABLES = ("stg_weather_raw", "dim_location", "dim_condition", "dim_time", "fact_weather", "fact_weather_history")
@@ -64,8 +64,8 @@ def test_two_batches(spark, mode):
 def test_key_vectors_and_conversions(spark):
     staged = models.stage(spark.createDataFrame(BATCH_A + BATCH_B, schemas.WEATHER_RAW))
     keys = {r["location_key"] for r in staged.collect()}
-    assert keys == {"1718f16ab74d98e2af91cf4cd85d0a64", "f71635ff43caeb60e23bc408f879eccc",
-                    "f2af99774b81d0861b72cf90943d871b"}
+    assert keys == {"6c5ee17c0b0cc38b942b448b603713e8", "10f2b66bcaba6a6d338da785a3f98846",
+                    "406203d252f7b6d6b2ef368890fa7be7"}
     conditions = {r["condition_key"] for r in staged.collect()}
     assert {"20270b937027452334a03a45e1dabcbb", "043c355eb96db1059073c0b54b9035f3",
             "0f20bf6d9bc443220b61ca98701331ec"} >= conditions
