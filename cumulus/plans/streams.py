@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cumulus.plans.warehouse import LOCATION_KEY_SQL
 from cumulus.session import new_folder
+from cumulus.sources.inputs import stream_source
 from cumulus.sources.tables import table_path
 from cumulus.streaming.hourly_stats import hourly_stats, run_hourly_stats
 from cumulus.streaming.ingest import ingested_history, run_ingest
@@ -14,14 +15,16 @@ from cumulus.streaming.ingest import ingested_history, run_ingest
 def stream_hourly_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly statistics per location maintained by a stream over the landing archive."""
     warehouse = new_folder(spark, "hourly-stats")
-    run_hourly_stats(spark, data_dir, warehouse, table_path(warehouse, "_checkpoint"), file_glob="weather_raw.parquet")
+    folder, files = stream_source(spark, data_dir, "weather_raw")
+    run_hourly_stats(spark, folder, warehouse, table_path(warehouse, "_checkpoint"), file_glob=files)
     return hourly_stats(spark, warehouse)
 
 
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """History built by continuously ingesting the lookup results."""
     warehouse = new_folder(spark, "payload-stream")
-    run_ingest(spark, data_dir, warehouse, table_path(warehouse, "_checkpoint"), file_glob="payloads.parquet")
+    folder, files = stream_source(spark, data_dir, "payloads")
+    run_ingest(spark, folder, warehouse, table_path(warehouse, "_checkpoint"), file_glob=files)
     return ingested_history(spark, warehouse)
 
 

@@ -7,32 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from cumulus import schemas
 
 
-# Inputs whose size grows with the data; the others are small reference tables.
-LARGE_INPUTS = frozenset({"payloads", "weather_raw"})
-
-
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(spark: SparkSession, scan: DataFrame) -> DataFrame:
-    """Split a scan that arrives in fewer pieces than the cluster has cores.
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """(folder, file name pattern) to stream an input table from.
 
-    Large inputs already come as many file splits and are returned as they
-    are. A small input stored as one or a few unsplittable row groups would
-    otherwise be parsed and keyed by a single task. Must be given a plain
-    scan: asking for its partition count plans the file listing, nothing more.
+    A table stored as a folder is its own source. A single file can't be one,
+    so its parent folder is, with the file's name as the pattern.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(input_path(data_dir, name))
+    status = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path)
+    return (input_path(data_dir, name), None) if status.isDirectory() else (data_dir, f"{name}.parquet")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table (locations, runs, payloads, weather_raw, check_rules)."""
-    scan = spark.read.schema(schemas.INPUT_TABLES[name]).parquet(input_path(data_dir, name))
-    return spread(spark, scan) if name in LARGE_INPUTS else scan
+    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
 def weather_raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from cumulus import schemas
 from cumulus.plans import models
-from cumulus.plans.streams import STREAM_HOURLY_STATS_SQL
+from cumulus.plans.streams import STREAM_HOURLY_STATS_SQL, stream_hourly_location_stats, stream_payload_ingest
 from cumulus.sources.payloads import land_payloads
 from cumulus.streaming import hourly_stats as hs
 from cumulus.streaming import ingest
-from tests.conftest import assert_same_rows, data_root, duck
+from tests.conftest import assert_same_rows, data_root, duck, rows_of
 
 
 def _odd(name):
@@ -112,3 +112,14 @@ def test_emitted_updates_hold_merged_totals(spark):
     touched = hs.partial_stats(hs.readings(second)).select(*hs.KEYS)
     final = hs.hourly_stats(spark, warehouse).join(touched, hs.KEYS, "left_semi")
     assert_same_rows(updates.select(*final.columns), [tuple(r) for r in final.collect()])
+
+
+def test_folder_tables_stream_like_files(spark):
+    odd = os.path.join(data_root(), "odd")
+    folder = tempfile.mkdtemp(prefix="cumulus-folders-")
+    for name in ("weather_raw", "payloads"):
+        spark.read.parquet(_odd(name)).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for query in (stream_hourly_location_stats, stream_payload_ingest):
+        from_file = rows_of(query(spark, odd))
+        assert from_file
+        assert_same_rows(query(spark, folder), from_file)
