@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cumulus import schemas
 from cumulus.functions import is_json_null, json_field, parse_document, utc_day
@@ -15,22 +17,18 @@ from cumulus.plans.refresh import (
     rows_written_frame,
     write_rejects,
 )
-from cumulus.session import new_folder
+from cumulus.session import new_folder, stored
 from cumulus.sources import inputs
 from cumulus.sources.locations import split_locations
-from cumulus.sources.payloads import classify_payloads, split_payloads
-from cumulus.sources.tables import read_table, replace_table, table_path
+from cumulus.sources.payloads import classify_payloads, mask_secrets, split_payloads
+from cumulus.sources.tables import exists, read_table, replace_table, table_path
 
 
 def land_lookups(spark: SparkSession, payloads: DataFrame, warehouse: str, batch_id: str) -> dict[str, int]:
     """Write the landing rows (with request ids) and the rejects of a set of lookups."""
-    classified = classify_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        landed, rejects = split_payloads(classified)
-        landed_rows = replace_table(landed, table_path(warehouse, "landed_payloads"), schemas.LANDED_PAYLOADS)
-        rejected_rows = write_rejects(rejects, warehouse, batch_id)
-    finally:
-        classified.unpersist()
+    landed, rejects = split_payloads(stored(spark, classify_payloads(payloads), "classified-lookups"))
+    landed_rows = replace_table(landed, table_path(warehouse, "landed_payloads"), schemas.LANDED_PAYLOADS)
+    rejected_rows = write_rejects(rejects, warehouse, batch_id)
     return {"landed_payloads": landed_rows, "payload_rejects": rejected_rows}
 
 
@@ -44,7 +42,8 @@ def land_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups that cannot land, with the first failing reason and a masked error."""
     warehouse = new_folder(spark, "payload-rejects")
-    land_lookups(spark, inputs.payloads(spark, data_dir), warehouse, "archive")
+    _landed, rejects = split_payloads(classify_payloads(inputs.payloads(spark, data_dir)))
+    write_rejects(rejects, warehouse, "archive")
     return read_warehouse_table(spark, warehouse, "payload_rejects")
 
 
@@ -69,21 +68,35 @@ def refresh_run(
 ) -> dict[str, int]:
     """Land one run's lookups and refresh the warehouse with them."""
     lookups = inputs.payloads(spark, data_dir).where(F.col("run_id") == F.lit(run_id))
-    classified = classify_payloads(lookups).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        landed, rejects = split_payloads(classified)
-        rules = load_rules(inputs.check_rules(spark, data_dir)) if gate else None
-        return refresh_batch(
-            spark,
-            warehouse,
-            landed.drop("request_id"),
-            rejects,
-            batch_id=f"run-{run_id}",
-            run_ts=run_ts,
-            gate_rules=rules,
-        )
-    finally:
-        classified.unpersist()
+    rules = load_rules(inputs.check_rules(spark, data_dir)) if gate else None
+    return refresh_from_lookups(spark, lookups, warehouse, run_id, run_ts, rules)
+
+
+def refresh_from_lookups(spark: SparkSession, lookups: DataFrame, warehouse: str, run_id: int, run_ts, rules=None):
+    """Classify lookups, store the outcome once and refresh the warehouse with it."""
+    landed, rejects = split_payloads(stored(spark, classify_payloads(lookups), "classified-lookups"))
+    return refresh_batch(
+        spark, warehouse, landed.drop("request_id"), rejects, batch_id=f"run-{run_id}", run_ts=run_ts, gate_rules=rules)
+
+
+def live_refresh(
+    spark: SparkSession, places: DataFrame, warehouse: str, run_id: int, run_ts,
+    look_up: Callable[[DataFrame], DataFrame],
+) -> dict[str, int]:
+    """Look up every place once, store the responses and bring them into the warehouse.
+
+    ``look_up`` turns places (lat, lon, city_name) into responses, as
+    ``fetch_payloads`` does. A run whose responses are already stored is
+    replayed from them without a request, and then appends nothing. Request
+    ids are hashes of the run and the place. Failed lookups go to the rejects table.
+    """
+    path = table_path(warehouse, f"responses/run-{run_id}")
+    if not exists(spark, table_path(path, "_SUCCESS")):
+        run = F.lit(run_id).cast("long")
+        responses = look_up(places).withColumns({
+            "request_id": F.xxhash64(run, "lat", "lon", "city_name"), "run_id": run, "error": mask_secrets(F.col("error"))})
+        replace_table(responses, path, schemas.PAYLOADS)
+    return refresh_from_lookups(spark, read_table(spark, path, schemas.PAYLOADS), warehouse, run_id, run_ts)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run_id: int | None = None) -> DataFrame:
@@ -151,11 +164,9 @@ def reject_reasons_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = classify_payloads(inputs.payloads(spark, data_dir)).select(
         utc_day(F.col("fetched_at")).alias("day"), "reason"
     )
-    per_day = classified.groupBy("day").agg(F.count(F.lit(1)).alias("requests"))
-    per_reason = classified.where(F.col("reason").isNotNull()).groupBy("day", "reason").agg(
-        F.count(F.lit(1)).alias("rejected")
-    )
-    return per_reason.join(per_day, "day").select(
+    counts = classified.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    with_total = counts.withColumn("requests", F.sum("rejected").over(Window.partitionBy("day")))
+    return with_total.where("reason is not null and day is not null").select(
         "day", "reason", "rejected", (F.col("rejected") / F.col("requests")).alias("share")
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cumulus.functions import to_int
 from cumulus.operators import counted, unseen
 
 
@@ -23,8 +24,14 @@ def table_path(warehouse: str, name: str) -> str:
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to the declared types."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Select the schema's columns in order, cast to the declared types; fractions round to whole numbers."""
+    fractional = (T.DecimalType, T.DoubleType, T.FloatType)
+
+    def cast(field: T.StructField):
+        whole = isinstance(field.dataType, T.IntegerType) and isinstance(df.schema[field.name].dataType, fractional)
+        return to_int(F.col(field.name)) if whole else F.col(field.name).cast(field.dataType)
+
+    return df.select(*[cast(f).alias(f.name) for f in schema.fields])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
