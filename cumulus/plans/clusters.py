@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions import in_range
 from cumulus.plans.warehouse import staged_archive
+from cumulus.session import stored
 
 FEATURES = ("mean_temp", "mean_humidity", "mean_wind_speed")
 
@@ -42,4 +43,5 @@ def cluster_climates(features: DataFrame, k: int = 4, seed: int = 7, max_iter: i
 
 def climate_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Each location with its climate cluster and the features it was clustered on."""
-    return cluster_climates(location_climate(staged_archive(spark, data_dir)), k=k)
+    features = stored(spark, location_climate(staged_archive(spark, data_dir)), "climate-features")
+    return cluster_climates(features, k=k)
