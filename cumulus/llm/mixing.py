@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cumulus.llm.storage import stored
+from cumulus.session import stored
 from cumulus.llm.text import whitespace_words
 
 
@@ -186,4 +186,4 @@ def mixed_documents(
     rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.struct("*").alias("doc"))
     return (
         draw_copies(rows, plan).where("copy is not null")
-        .repartition(shards, "mix_shard").sortWithinPartitions("mix_shard", "mix_order").select("doc.*"))
+        .repartition("mix_shard", "mix_order").sortWithinPartitions("mix_shard", "mix_order").select("doc.*"))
