@@ -203,6 +203,25 @@ def reject_rate_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def place_name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requested places that the service answers with another place's name.
+
+    Names are compared in lower case and without spaces at the ends. ``landed``
+    counts all landed requests for the place and name, so a place that is always
+    answered wrongly stands out from a single slip.
+    """
+    requested = inputs.payloads(spark, data_dir).selectExpr(
+        "* except (lat, lon, city_name)", "struct(lat, lon, city_name as requested_name) as place")
+    landed = classify_payloads(requested, carry=("place",)).where("reason is null")
+    same = F.trim(F.lower("city_name")) == F.trim(F.lower("place.requested_name"))
+    counts = landed.groupBy("place", F.col("city_name").alias("answered_name")).agg(
+        F.count("*").alias("requests"),
+        F.array_sort(F.collect_set("country")).alias("countries"),
+        F.first(F.col("place.requested_name").isNotNull() & ~F.coalesce(same, F.lit(False))).alias("differs"))
+    return counts.withColumn("landed", F.sum("requests").over(Window.partitionBy("place"))).where("differs").select(
+        "place.*", "answered_name", F.col("requests").alias("mismatches"), "landed", "countries")
+
+
 def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The request list validated: distinct places with usable coordinates.
 
