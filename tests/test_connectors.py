@@ -6,6 +6,7 @@ import json
 import tempfile
 import uuid
 
+from pyspark.sql import functions as F
 from cumulus import schemas
 from cumulus.plans.clusters import climate_clusters
 from cumulus.plans.refresh import refresh_batch, register_views
@@ -96,3 +97,17 @@ def test_locations_split_with_reasons(spark):
     assert sorted(valid.collect(), key=str) == sorted(
         [(52.4, -1.9, "A"), (52.4, -1.9, " a "), (90.0, -180.0, None)], key=str)
     assert sorted(r["reason"] for r in dropped.collect()) == ["latitude missing", "longitude out of range"]
+
+
+def test_export_limits_connections(spark, monkeypatch):
+    from cumulus.sources import jdbc
+
+    writers = []
+
+    def record(df, *args, **kwargs):
+        writers.append(df.select(F.spark_partition_id().alias("task")).distinct().count())
+
+    monkeypatch.setattr(jdbc, "write_jdbc", record)
+    monkeypatch.setattr(jdbc, "counted", lambda df: (df, type("Seen", (), {"get": {"rows": 40}})))
+    assert jdbc.export_tables({"numbers": spark.range(40).repartition(20)}, "jdbc:none", connections=3) == {"numbers": 40}
+    assert writers == [3]
