@@ -139,9 +139,10 @@ def plan_mix(
 
 
 def draw_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
-    """Add ``copy``, ``mix_shard`` and ``mix_order`` to rows (id, source, ...), one row per copy.
+    """Add ``copies``, ``copy``, ``mix_shard`` and ``mix_order`` to rows (id, source, ...), one row per copy.
 
-    A document that the mix leaves out has one row with these three NULL. The
+    ``copies`` is how often the row is drawn and ``copy`` counts from 0. A row that
+    the mix leaves out stays once, with 0 copies and the other three NULL. The
     rows meet only the plan's small tables, so wide rows need no shuffle here.
     """
     partly = F.col("edge_cell").isNull() | (F.col("cell") < F.col("edge_cell")) | F.col("fit_source_found")
@@ -152,13 +153,13 @@ def draw_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
         .join(plan.edges.drop("room"), F.col("named").eqNullSafe(F.col("edge")), "left")
         .join(fitting, F.col("source").eqNullSafe(F.col("fit_source")) & F.col("id").eqNullSafe(F.col("fit_id")), "left")
         .withColumn("copies", copies))
-    drawn = counted.select(*rows.columns, "blocks", F.explode_outer(
+    drawn = counted.select(*rows.columns, "blocks", "copies", F.explode_outer(
         F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))).alias("copy"))
     block = F.when(F.col("copy").isNotNull(), F.pmod(F.xxhash64(F.lit(plan.seed), "copy", "id"), "blocks"))
     order = F.when(F.col("copy").isNotNull(), F.xxhash64("id", "copy", F.lit(plan.seed + 1)))
     return drawn.withColumn("block", block).join(
         plan.blocks, F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("block_number")), "left"
-    ).select(*rows.columns, "copy", F.col("shard").alias("mix_shard"), order.alias("mix_order"))
+    ).select(*rows.columns, "copies", "copy", F.col("shard").alias("mix_shard"), order.alias("mix_order"))
 
 
 def _that_fit(docs: Column, room: Column) -> Column:

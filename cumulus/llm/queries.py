@@ -50,11 +50,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the mix takes, with its source's size and target."""
     plan, sizes = mixing.plan_mix(spark, _table(spark, data_dir, "documents"))
-    draws = mixing.draw_copies(sizes, plan)
-    taken = draws.groupBy(F.col("id").alias("doc_id"), "size", "source").agg(F.count("copy").alias("copies"))
+    taken = mixing.draw_copies(sizes, plan).where("copies = 0 or copy = 0")
     sources = plan.sources.select(F.col("source").alias("named"), "source_size", "target")
     return taken.join(sources, F.col("source").eqNullSafe(F.col("named"))).select(
-        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

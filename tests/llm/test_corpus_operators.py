@@ -158,6 +158,8 @@ def test_mix_meets_targets(spark, docs, empty):
     plan, sizes = mixing.plan_mix(spark, docs, shards=5, cell_rows=4)
     draws = mixing.draw_copies(sizes, plan).collect()
     taken, most = Counter(), Counter()
+    assert sum(max(1, row["copies"]) for row in draws if not row["copy"]) == len(draws)
+    assert sum(not row["copy"] for row in draws) == docs.count()
     for row in draws:
         if row["copy"] is not None:
             taken[row["source"]] += row["size"]
