@@ -12,6 +12,7 @@ from cumulus import schemas
 from cumulus.functions import is_json_null, json_field, parse_document, utc_day
 from cumulus.operators.quality import load_rules
 from cumulus.plans.refresh import (
+    clear_rejects,
     read_warehouse_table,
     refresh_batch,
     rows_written_frame,
@@ -75,8 +76,10 @@ def refresh_run(
 def refresh_from_lookups(spark: SparkSession, lookups: DataFrame, warehouse: str, run_id: int, run_ts, rules=None):
     """Classify lookups, store the outcome once and refresh the warehouse with it."""
     landed, rejects = split_payloads(stored(spark, classify_payloads(lookups), "classified-lookups"))
+    batch = f"run-{run_id}"
+    clear_rejects(spark, warehouse, batch)
     return refresh_batch(
-        spark, warehouse, landed.drop("request_id"), rejects, batch_id=f"run-{run_id}", run_ts=run_ts, gate_rules=rules)
+        spark, warehouse, landed.drop("request_id"), rejects, batch_id=batch, run_ts=run_ts, gate_rules=rules)
 
 
 def live_refresh(

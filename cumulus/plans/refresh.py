@@ -33,7 +33,17 @@ from cumulus import schemas
 from cumulus.operators import counted
 from cumulus.operators.quality import Rule, run_checks
 from cumulus.plans import models
-from cumulus.sources.tables import append_batch, clustered, exists, read_table, replace_table, table_path
+from cumulus.sources.tables import (
+    append_batch,
+    clustered,
+    exists,
+    list_children,
+    partition_folder,
+    read_table,
+    replace_table,
+    reset_table,
+    table_path,
+)
 
 PUBLISH_ORDER = (
     "weather_raw",
@@ -93,6 +103,18 @@ def write_rejects(rejects: DataFrame, warehouse: str, batch_id: str) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def clear_rejects(spark: SparkSession, warehouse: str, batch_id: str) -> None:
+    """Empty a batch's partitions of the rejects table before the batch runs again.
+
+    A day on which nothing is rejected any more would otherwise keep its old rejects.
+    """
+    path = table_path(warehouse, "payload_rejects")
+    for day in list_children(spark, path):
+        old = f"{path}/{day}/{partition_folder(REJECTS_PARTITION, batch_id)}"
+        if day.startswith(f"{FETCH_DAY}=") and exists(spark, old):
+            reset_table(spark, old, schemas.REJECTS)
+
+
 def history_candidates(spark: SparkSession, path: str, dated: DataFrame) -> DataFrame:
     """The part of stored history that rows with an entry date can collide with.
 
@@ -191,7 +213,9 @@ def refresh_batch(
         path = table_path(warehouse, name)
         schema = schemas.WAREHOUSE_TABLES[name]
         existing = read_table(spark, path, schema) if exists(spark, path) else None
-        written[name] = append_batch(model(staged, existing), path, schema)
+        # A key's rows share one file, so a commit that is cut short stores all of them or none.
+        members = model(staged, existing).repartition(schema.fieldNames()[0])
+        written[name] = append_batch(members, path, schema)
         dims[name] = read_table(spark, path, schema)
 
     fact_path = table_path(warehouse, "fact_weather")

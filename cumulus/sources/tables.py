@@ -9,7 +9,7 @@ failure adds nothing. One writer per table is assumed.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +67,23 @@ def read_table(
     return df
 
 
+def partition_folder(column: str, value: object) -> str:
+    """The folder in which Spark stores one partition, such as ``day=2025-03-01``."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def read_folders(
+    spark: SparkSession, path: str, schema: T.StructType, partitions: dict[str, T.DataType], folders: Iterable[str]
+) -> DataFrame:
+    """Read only some partition folders of a table, without listing the others; missing ones read empty.
+
+    The partition columns are part of the result.
+    """
+    full = T.StructType(schema.fields + [T.StructField(c, t, True) for c, t in partitions.items()])
+    present = [f"{path}/{folder}" for folder in folders if exists(spark, f"{path}/{folder}")]
+    return spark.read.schema(full).option("basePath", path).parquet(*present) if present else spark.createDataFrame([], full)
+
+
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by storage partition before a partitioned write.
 

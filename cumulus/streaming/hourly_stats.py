@@ -12,18 +12,29 @@ table itself, in the shared warehouse folder:
 - each micro-batch also writes the merged totals of the keys it touched to
   ``hourly_updates`` (its emitted updates), reading only the days it touched;
 - ``compact_hourly_stats`` folds the partials written so far into one base,
-  so reads stay proportional to the data, not to the number of micro-batches.
+  so neither readers nor later micro-batches open the folded ones again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cumulus import schemas
 from cumulus.functions import in_range, location_key, truncate_hour
-from cumulus.sources.tables import clustered, exists, list_children, read_table, replace_table, table_path
+from cumulus.sources.tables import (
+    clustered,
+    exists,
+    list_children,
+    partition_folder,
+    read_folders,
+    read_table,
+    replace_table,
+    table_path,
+)
 
 KEYS = ["location_key", "observation_hour"]
 PARTIALS = T.StructType([
@@ -85,12 +96,12 @@ def _process(spark: SparkSession, warehouse: str):
             .partitionBy("batch_id", "obs_day")
             .parquet(partials_path)
         )
-        stored = read_table(spark, partials_path, PARTIALS, PARTITIONS, keep_partition_columns=True)
-        mine = stored.where(F.col("batch_id") == F.lit(batch_id))
-        days = mine.select("obs_day").distinct()
-        touched = stored.join(days, "obs_day", "left_semi").join(mine.select(*KEYS).distinct(), KEYS, "left_semi")
+        own = [partition_folder("batch_id", batch_id)]
+        mine = read_folders(spark, partials_path, PARTIALS, PARTITIONS, own)
+        days = [row[0] for row in mine.select("obs_day").distinct().collect()]
+        touched = current_partials(spark, warehouse, days).join(mine.select(*KEYS), KEYS, "left_semi")
         (
-            merge_partials(touched.drop("batch_id", "obs_day")).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            merge_partials(touched).withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -129,6 +140,7 @@ def run_hourly_stats(
 
 
 BASE = "hourly_base"
+BASE_PARTITIONS = {"obs_day": T.DateType()}
 
 
 def _latest_base(spark: SparkSession, warehouse: str) -> int | None:
@@ -142,16 +154,31 @@ def _latest_base(spark: SparkSession, warehouse: str) -> int | None:
     return max(done, default=None)
 
 
-def _current_partials(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Partials still needed: the latest compacted base plus every later micro-batch."""
-    path = table_path(warehouse, "hourly_partials")
-    partials = read_table(spark, path, PARTIALS, PARTITIONS, keep_partition_columns=True)
+def _batches(spark: SparkSession, warehouse: str, after: int | None) -> list[int]:
+    """Ids of the micro-batches with partials that no base up to ``after`` holds."""
+    folders = [n for n in list_children(spark, table_path(warehouse, "hourly_partials")) if n.startswith("batch_id=")]
+    return sorted(i for i in (int(n.split("=", 1)[1]) for n in folders) if after is None or i > after)
+
+
+def current_partials(
+    spark: SparkSession, warehouse: str, days: list[dt.date] | None = None, last: int | None = None
+) -> DataFrame:
+    """Partials still needed: the latest compacted base plus every later micro-batch, up to ``last``.
+
+    ``days`` limits both to some observation days.
+    """
     upto = _latest_base(spark, warehouse)
-    if upto is None:
-        return partials.drop("batch_id", "obs_day")
-    base = read_table(spark, f"{table_path(warehouse, BASE)}/upto={upto}", PARTIALS)
-    later = partials.where(F.col("batch_id") > F.lit(upto)).drop("batch_id", "obs_day")
-    return base.unionByName(later)
+    batches = [partition_folder("batch_id", i) for i in _batches(spark, warehouse, upto) if last is None or i <= last]
+    partials = read_folders(
+        spark, table_path(warehouse, "hourly_partials"), PARTIALS, PARTITIONS, batches).drop("batch_id")
+    if days is not None:
+        partials = partials.where(F.col("obs_day").isin(days))
+    if upto is not None:
+        path = f"{table_path(warehouse, BASE)}/upto={upto}"
+        partials = partials.unionByName(
+            read_table(spark, path, PARTIALS, BASE_PARTITIONS, keep_partition_columns=True) if days is None
+            else read_folders(spark, path, PARTIALS, BASE_PARTITIONS, [partition_folder("obs_day", d) for d in days]))
+    return partials.drop("obs_day")
 
 
 def compact_hourly_stats(spark: SparkSession, warehouse: str) -> int | None:
@@ -161,29 +188,17 @@ def compact_hourly_stats(spark: SparkSession, warehouse: str) -> int | None:
     deleted: a new base is written under its own folder, so a reader or a
     rerun never sees a half-written state.
     """
-    path = table_path(warehouse, "hourly_partials")
-    if not exists(spark, path):
-        return None
-    partials = read_table(spark, path, PARTIALS, PARTITIONS, keep_partition_columns=True)
-    upto = partials.agg(F.max("batch_id")).first()[0]
-    if upto is None or upto == _latest_base(spark, warehouse):
-        return upto
-    upto_partials = partials.where(F.col("batch_id") <= F.lit(upto))
-    older_base = _latest_base(spark, warehouse)
-    if older_base is not None:
-        base = read_table(spark, f"{table_path(warehouse, BASE)}/upto={older_base}", PARTIALS)
-        merged_input = base.unionByName(
-            upto_partials.where(F.col("batch_id") > F.lit(older_base)).drop("batch_id", "obs_day")
-        )
-    else:
-        merged_input = upto_partials.drop("batch_id", "obs_day")
-    merged = merged_input.groupBy(*KEYS).agg(
+    before = _latest_base(spark, warehouse)
+    upto = max(_batches(spark, warehouse, before), default=before)
+    if upto == before:
+        return before
+    merged = current_partials(spark, warehouse, last=upto).groupBy(*KEYS).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.sum("temp_sum").cast("decimal(38,6)").alias("temp_sum"),
         F.sum("temp_n").cast("long").alias("temp_n"),
         F.max("max_wind_speed").alias("max_wind_speed"),
-    )
-    replace_table(merged, f"{table_path(warehouse, BASE)}/upto={upto}", PARTIALS)
+    ).withColumn("obs_day", F.col("observation_hour").cast("date"))
+    replace_table(merged, f"{table_path(warehouse, BASE)}/upto={upto}", partition_by=["obs_day"])
     return upto
 
 
@@ -192,4 +207,4 @@ def hourly_stats(spark: SparkSession, warehouse: str) -> DataFrame:
     path = table_path(warehouse, "hourly_partials")
     if not exists(spark, path):
         return spark.createDataFrame([], merge_partials(spark.createDataFrame([], PARTIALS)).schema)
-    return merge_partials(_current_partials(spark, warehouse))
+    return merge_partials(current_partials(spark, warehouse))

@@ -17,14 +17,16 @@ a stop (same batch id, same input) leaves the same tables:
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus import schemas
 from cumulus.plans.refresh import FETCH_DAY, REJECTS_PARTITION, REJECTS_PARTITIONS, read_warehouse_table, refresh_batch
+from cumulus.session import stored
 from cumulus.sources.payloads import classify_payloads, split_payloads
-from cumulus.sources.tables import clustered, exists, read_table, table_path
+from cumulus.sources.tables import clustered, partition_folder, read_folders, table_path
 
 ARCHIVE = "landing_archive"
 
@@ -33,53 +35,40 @@ def batch_name(batch_id: int) -> str:
     return f"stream-{batch_id:012d}"
 
 
-def _seen_requests(spark: SparkSession, warehouse: str, batch: str, days: DataFrame) -> DataFrame | None:
+def _seen_requests(spark: SparkSession, warehouse: str, batch: str, days: list[dt.date]) -> DataFrame:
     """Request ids archived or rejected by other micro-batches on the given fetch days.
 
-    A repeated delivery is an identical row, so it has the same fetch day; the
-    semi join on the day lets Spark read only those days' partitions.
+    A repeated delivery is an identical row, so it has the same fetch day, and
+    only those days' folders are listed and read.
     """
-    parts = []
-    for name, schema in ((ARCHIVE, schemas.LANDED_PAYLOADS), ("payload_rejects", schemas.REJECTS)):
-        path = table_path(warehouse, name)
-        if exists(spark, path):
-            stored = read_table(spark, path, schema, REJECTS_PARTITIONS, True)
-            stored = stored.where(F.col(REJECTS_PARTITION) != F.lit(batch)).join(days, FETCH_DAY, "left_semi")
-            parts.append(stored.select("request_id", FETCH_DAY))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    folders = [partition_folder(FETCH_DAY, day) for day in days]
+    archived, rejected = (
+        read_folders(spark, table_path(warehouse, name), schema, REJECTS_PARTITIONS, folders)
+        .where(F.col(REJECTS_PARTITION) != F.lit(batch)).select("request_id", FETCH_DAY)
+        for name, schema in ((ARCHIVE, schemas.LANDED_PAYLOADS), ("payload_rejects", schemas.REJECTS)))
+    return archived.union(rejected)
 
 
 def _process(spark: SparkSession, warehouse: str):
     def process(batch_df: DataFrame, batch_id: int) -> None:
         batch = batch_name(batch_id)
-        classified = classify_payloads(batch_df).withColumn(FETCH_DAY, F.col("fetched_at").cast("date"))
-        seen = _seen_requests(spark, warehouse, batch, classified.select(FETCH_DAY).distinct())
-        if seen is not None:
-            classified = classified.join(seen, ["request_id", FETCH_DAY], "left_anti")
-        classified = classified.drop(FETCH_DAY)
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            landed, rejects = split_payloads(classified)
-            dated = landed.withColumns({FETCH_DAY: F.col("entry_date").cast("date"), REJECTS_PARTITION: F.lit(batch)})
-            (
-                clustered(dated, [FETCH_DAY])
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(FETCH_DAY, REJECTS_PARTITION)
-                .parquet(table_path(warehouse, ARCHIVE))
-            )
-            archived = read_table(
-                spark, table_path(warehouse, ARCHIVE), schemas.LANDED_PAYLOADS, REJECTS_PARTITIONS
-            , True).where(F.col(REJECTS_PARTITION) == F.lit(batch))
-            landing = archived.drop("request_id", REJECTS_PARTITION, FETCH_DAY)
-            refresh_batch(spark, warehouse, landing, rejects, batch_id=batch, store_landing=False)
-        finally:
-            classified.unpersist()
+        day = F.col("fetched_at").cast("date")
+        days = [row[0] for row in batch_df.select(day).distinct().collect()]
+        seen = _seen_requests(spark, warehouse, batch, days)
+        fresh = classify_payloads(batch_df).withColumn(FETCH_DAY, day).join(seen, ["request_id", FETCH_DAY], "left_anti")
+        landed, rejects = split_payloads(stored(spark, fresh.drop(FETCH_DAY), "classified-lookups"))
+        dated = landed.withColumns({FETCH_DAY: F.col("entry_date").cast("date"), REJECTS_PARTITION: F.lit(batch)})
+        (
+            clustered(dated, [FETCH_DAY])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(FETCH_DAY, REJECTS_PARTITION)
+            .parquet(table_path(warehouse, ARCHIVE))
+        )
+        own = [f"{partition_folder(FETCH_DAY, d)}/{partition_folder(REJECTS_PARTITION, batch)}" for d in days]
+        archived = read_folders(spark, table_path(warehouse, ARCHIVE), schemas.LANDED_PAYLOADS, REJECTS_PARTITIONS, own)
+        landing = archived.drop("request_id", REJECTS_PARTITION, FETCH_DAY)
+        refresh_batch(spark, warehouse, landing, rejects, batch_id=batch, store_landing=False)
 
     return process
 

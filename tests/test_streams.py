@@ -100,6 +100,25 @@ def test_compaction_keeps_results(spark):
     assert_same_rows(hs.hourly_stats(spark, warehouse), expected)
 
 
+def test_micro_batches_leave_folded_ones_alone(spark):
+    warehouse = tempfile.mkdtemp(prefix="cumulus-hourly-level-")
+    raw = spark.read.schema(schemas.WEATHER_RAW).parquet(_odd("weather_raw"))
+    parts = [raw.where(F.pmod(F.col("run_id"), F.lit(3)) == i) for i in range(3)]
+    process = hs._process(spark, warehouse)
+    process(parts[0], 0)
+    process(parts[1], 1)
+    assert hs.compact_hourly_stats(spark, warehouse) == 1
+    process(parts[2], 2)
+    days = [r[0] for r in hs.readings(parts[2]).select(F.col("observation_hour").cast("date")).distinct().collect()]
+    files = hs.current_partials(spark, warehouse, days[:1]).inputFiles()
+    assert files and not any("batch_id=0" in f or "batch_id=1" in f for f in files)
+    assert all(f"obs_day={days[0]}" in f for f in files if "hourly_base" in f)
+    updates = spark.read.parquet(os.path.join(warehouse, "hourly_updates")).where("batch_id = 2").drop("batch_id")
+    touched = hs.partial_stats(hs.readings(parts[2])).select(*hs.KEYS)
+    final = hs.hourly_stats(spark, warehouse).join(touched, hs.KEYS, "left_semi")
+    assert_same_rows(updates.select(*final.columns), [tuple(r) for r in final.collect()])
+
+
 def test_emitted_updates_hold_merged_totals(spark):
     warehouse = tempfile.mkdtemp(prefix="cumulus-hourly-updates-")
     raw = spark.read.schema(schemas.WEATHER_RAW).parquet(_odd("weather_raw"))
