@@ -7,7 +7,6 @@ from cumulus.functions.timefn import (
     calendar_parts,
     clock_literal,
     epoch_micros,
-    epoch_to_timestamp,
     hour_index,
     truncate_day,
     truncate_hour,
@@ -23,7 +22,6 @@ __all__ = [
     "clock_literal",
     "condition_key",
     "epoch_micros",
-    "epoch_to_timestamp",
     "fill_default",
     "hour_index",
     "hour_key",

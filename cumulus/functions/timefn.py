@@ -12,11 +12,6 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
 MICROS_PER_HOUR = 3_600_000_000
 
 
@@ -67,12 +62,6 @@ def hour_index(ts: Column) -> Column:
     return F.floor(epoch_micros(ts) / F.lit(MICROS_PER_HOUR)).cast("long")
 
 
-def epoch_to_timestamp(seconds: Column) -> Column:
-    """Unix seconds (fractions kept to the microsecond) read as UTC wall clock."""
-    micros = F.round(seconds.cast("decimal(24,6)") * F.lit(1_000_000)).cast("long")
-    return F.timestamp_add("MICROSECOND", micros, _epoch())
-
-
 def clock_literal(moment: dt.datetime | str) -> Column:
     """A fixed clock reading as ``timestamp_ntz``.
 

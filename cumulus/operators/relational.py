@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -111,10 +111,3 @@ def counted(df: DataFrame, name: str = "rows") -> tuple[DataFrame, Observation]:
     """
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def any_of(conditions: Sequence[Column]) -> Column:
-    result = F.lit(False)
-    for c in conditions:
-        result = result | c
-    return result

@@ -57,6 +57,27 @@ def test_counts_per_run_and_reject_reasons(spark, sf001):
     assert intake.payload_rejects(spark, sf001).count() == sum(r["rejected"] for r in reasons)
 
 
+def test_refresh_jobs_write_what_one_run_holds(spark, sf001):
+    (run,) = duck(sf001, "select run_id from runs order by run_ts desc, run_id desc limit 1")[0]
+    asked = {request for request, run_id, *_ in lookups(sf001) if run_id == run}
+    landed = [r for r in intake.land_payloads(spark, sf001).collect() if r["request_id"] in asked]
+    hours = {(r["latitude"], r["longitude"], r["city_name"], r["entry_date"].replace(minute=0, second=0, microsecond=0))
+             for r in landed}
+    expected = {
+        "weather_raw": len(landed), "payload_rejects": len(asked) - len(landed), "stg_weather_raw": len(hours),
+        "dim_time": len({hour for *_, hour in hours}), "fact_weather_history": len(hours)}
+    first = {r["table_name"]: r["rows_written"] for r in intake.daily_refresh(spark, sf001).collect()}
+    assert {name: first[name] for name in expected} == expected and landed
+
+    appended = ("dim_location", "dim_condition", "dim_time", "fact_weather_history")
+    again = {r["table_name"]: r["rows_written"] for r in intake.rerun_same_run(spark, sf001).collect()}
+    assert again == {**first, **dict.fromkeys(appended, 0)}
+
+    bad = any(not -50 <= (r["temp"] or 0) <= 60 or not 0 <= (r["humidity"] or 0) <= 100 or r["country"] is None for r in landed)
+    gated = {r["table_name"]: r["rows_written"] for r in intake.gated_refresh(spark, sf001).collect()}
+    assert bad and gated == {**first, **dict.fromkeys((*appended, "fact_weather"), 0)}
+
+
 def test_place_name_mismatches(spark, sf001):
     answers = {r["request_id"]: r for r in intake.land_payloads(spark, sf001).collect()}
     asked = duck(sf001, "select distinct on (request_id) request_id, lat, lon, city_name from payloads")

@@ -8,9 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cumulus.plans.intake import live_refresh
+from cumulus import schemas
+from cumulus.plans.intake import live_refresh, refresh_from_lookups
 from cumulus.plans.refresh import read_warehouse_table
-from tests.test_payloads import BASE
+from tests.test_payloads import BASE, doc, lookup
 
 NOW = dt.datetime(2024, 5, 1, 12)
 # A made-up API key in a made-up error text.
@@ -41,3 +42,12 @@ def test_live_refresh_and_replay(spark):
     assert calls == [3]
     assert first["fact_weather_history"] == 2 and again["fact_weather_history"] == 0
     assert again["dim_location"] == 0
+
+
+def test_a_retried_run_drops_its_old_rejects(spark):
+    warehouse = tempfile.mkdtemp(prefix="cumulus-retry-")
+    left = []
+    for answer in (lookup(1, None, 503, "timeout"), lookup(1, doc())):
+        refresh_from_lookups(spark, spark.createDataFrame([answer], schemas.PAYLOADS), warehouse, 1, NOW)
+        left.append([read_warehouse_table(spark, warehouse, t).count() for t in ("payload_rejects", "fact_weather_history")])
+    assert left == [[1, 0], [0, 1]]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 from decimal import Decimal
 
@@ -145,3 +146,24 @@ def test_history_append_with_undated_readings(spark, hinted):
     got = sorted(((r["city_name"], r["entry_date"]) for r in history.collect()), key=repr)
     assert got == sorted([("Alpha", day(1)), ("Beta", day(1)), ("Beta", day(2)), ("Gamma", None),
                           ("Delta", day(3)), ("Epsilon", None)], key=repr)
+
+
+def test_dimension_append_cut_short_is_repaired(spark):
+    """A place seen in two countries has two rows; a commit that is cut short never leaves one of them alone."""
+    warehouse = tempfile.mkdtemp(prefix="cumulus-cut-short-")
+    rows = [_place(f"Town {i}", f"{i}.5", T(h, 5), 1) for i in range(30) for h in (10, 11)]
+    rows = [("KG", *r[1:]) if r[19] == T(11, 5) else r for r in rows]
+    batch = spark.createDataFrame(rows, schemas.WEATHER_RAW).repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        refresh_batch(spark, warehouse, batch)
+        files = [f for f in os.listdir(f"{warehouse}/dim_location") if f.endswith(".parquet")]
+        assert len(files) > 1
+        for name in files[::2]:
+            os.remove(f"{warehouse}/dim_location/{name}")
+        refresh_batch(spark, warehouse, batch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    members = read_warehouse_table(spark, warehouse, "dim_location")
+    assert {(r["city_name"], r["country"]) for r in members.collect()} == {(r[1], r[0]) for r in rows}
+    assert members.count() == 60
