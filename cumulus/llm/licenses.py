@@ -10,55 +10,167 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Public licence notices as they commonly appear in files and pages.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+Wordings = str | tuple[str, ...]
+
+
+def _versions(name: str, wording: str, versions: str) -> dict[str, Wordings]:
+    """The wording with each version, and the one that names none."""
+    return {name: wording.replace(", version {%}", "").replace(" {%}", "").replace(" %", "")} | {
+        f"{name}-{version}": wording.replace("%", version) for version in versions.split()}
+
+
+def _gnu_titles(title: str, before: str) -> list[str]:
+    """``before`` and the licence's title. Without "GNU" nothing may stand in front that could belong to the title."""
+    return [f"{before} the {{GNU {title}}}", f"{before} {{the {title}}}", f"{{{before} {title}}}"]
+
+
+def _gnu_licenses() -> dict[str, Wordings]:
+    found: dict[str, tuple[str, ...]] = {}
+    for name, title, versions in (
+        ("GPL", "General Public License", ("1.0", "2.0", "3.0")),
+        ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+        ("LGPL", "Library General Public License", ("2.0",)),
+        ("AGPL", "Affero General Public License", ("1.0", "3.0")),
+    ):
+        openings = [f"{start} {rest}" for start in ("This work is licensed", "Licensed")
+                    for rest in _gnu_titles(title, "under")]
+        found[name] = (*found.get(name, ()), *openings, f"Licensed under {{{name}}}")
+        for version in versions:
+            short = version.removesuffix(".0")
+            found[f"{name}-{version}"] = (
+                *[f"{opening}, version {{{version}}}" for opening in openings], f"Licensed under {{{name} {version}}}",
+                f"Licensed under {{{name} version {version}}}", f"Licensed under {{{name}v{short}}}")
+            found[f"{name}-{version} header"] = tuple(
+                f"This program is free software: you can redistribute it and/or modify it under the terms {rest} as "
+                f"published by the Free Software Foundation, either version {{{version}}} of the License"
+                for rest in _gnu_titles(title, "of"))
+    return dict(found)
+
+
+def _creative_commons() -> dict[str, Wordings]:
+    words = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    apart = {"NonCommercial": "Non-Commercial", "ShareAlike": "Share-Alike", "NoDerivatives": "NoDerivs"}
+    found: dict[str, Wordings] = {}
+    for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        title = " ".join(words[part] for part in kind.split("-"))
+        other = " ".join(apart.get(word, word) for word in title.split())
+        for version in ("", "1.0", "2.0", "2.5", "3.0", "4.0"):
+            found[f"CC-{kind}-{version}".rstrip("-")] = tuple(
+                f"Licensed under {{{f'{name} {version}'.strip()}}}"
+                for name in dict.fromkeys((f"CC {kind}", f"Creative Commons {title}", f"Creative Commons {other}")))
+    return found
+
+
+# Public licence notices as they commonly appear in files and pages, in one or several wordings. Words in
+# braces name the licence: a text without them, or with others between them, holds another notice. A name
+# without a version stands for notices that give none, or one that is not listed.
+NOTICES: dict[str, Wordings] = {
+    **_versions("Apache", "Licensed under the {Apache} License, version {%}.", "1.0 1.1 2.0"),
     "Apache-2.0 header": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the {Apache} License, Version {2.0} (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0"),
-    "MIT": "Released under the MIT License.",
+    "MIT": "Released under the {MIT} License.",
     "MIT header": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-3.0 header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    **_gnu_licenses(),
+    "BSD": "Released under the {BSD} License.",
+    "BSD-2-Clause": ("Released under the {BSD 2-Clause} License", "Released under the {2-Clause BSD} License",
+                     "Released under the {Simplified BSD} License"),
+    "BSD-3-Clause": ("Released under the {BSD 3-Clause} License", "Released under the {3-Clause BSD} License",
+                     "Released under the {New BSD} License"),
     "BSD header": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met"),
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+    "ISC": "Released under the {ISC} License.",
+    "ISC header": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    **_versions("MPL", "Licensed under the {Mozilla Public License}, version {%}", "1.0 1.1 2.0"),
+    "MPL-2.0 header": (
+        "This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}. If a copy of the MPL "
+        "was not distributed with this file, You can obtain one at"),
+    **_versions("EPL", "Licensed under the {Eclipse Public License}, version {%}", "1.0 2.0"),
+    **_versions("EUPL", "Licensed under the {European Union Public Licence}, version {%}", "1.0 1.1 1.2"),
+    **_versions("Artistic", "Licensed under the {Artistic} License, version {%}", "1.0 2.0"),
+    "BSL-1.0": "Licensed under the {Boost Software License}, version {1.0}",
+    "Zlib": "Released under the {zlib} License.",
+    "Unlicense": ("Released under the {Unlicense}",
+                  "This is free and unencumbered software released into the public domain"),
+    "CC0-1.0": ("Licensed under {CC0}", "Licensed under {CC0 1.0}", "Licensed under {Creative Commons Zero}"),
+    **_creative_commons(),
 }
 
-WORD = re.compile(r"[^\W_]+")
+# A version such as 2.0 or v3 is one word.
+WORD = re.compile(r"v?\d+(?:\.\d+)*(?![^\W_])|[^\W_]+")
 RUN = 3
 WINDOW = 2
 BAND = 4
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Notice:
+    """One wording of a notice as word numbers."""
+
+    name: str
+    words: np.ndarray
+    needed: list[bool]  # the word is part of the licence's name
+    joined: list[bool]  # so is the next one, with nothing between them
+
+
 class NoticeIndex:
     """Notices as word numbers, and the places of their fingerprints."""
 
-    def __init__(self, notices: Mapping[str, str]):
+    def __init__(self, notices: Mapping[str, Wordings]):
         self.vocabulary: dict[str, int] = {}
-        self.words = {
-            name: np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in WORD.findall(text.lower())])
-            for name, text in notices.items()}
-        self.places: dict[int, list[tuple[str, int]]] = defaultdict(list)
-        for name, words in self.words.items():
-            for at, mark in fingerprint(words):
-                self.places[mark].append((name, at))
+        self.notices = [
+            self._read(name, text) for name, texts in notices.items()
+            for text in ((texts,) if isinstance(texts, str) else texts)]
+        self.places: dict[int, list[tuple[Notice, int]]] = defaultdict(list)
+        for notice in self.notices:
+            for at, mark in fingerprint(notice.words):
+                self.places[mark].append((notice, at))
         self.marks = np.array(sorted(self.places), np.uint64)
 
+    def _read(self, name: str, text: str) -> Notice:
+        words, needed, joined = [], [], []
+        for number, part in enumerate(re.split(r"[{}]", text.lower())):
+            found = WORD.findall(part)
+            words += map(self._number, found)
+            needed += [number % 2 == 1] * len(found)
+            joined += [number % 2 == 1] * (len(found) - 1) + [False] * bool(found)
+        return Notice(name, np.array(words, np.int64), needed, joined)
+
+    def _number(self, word: str) -> int:
+        """The word's number; 2, 2.0, v2 and v2.0 are the same."""
+        if word not in self.vocabulary:
+            version = re.fullmatch(r"v?(\d+(?:\.\d+)*?)(?:\.0)?", word)
+            same = [f"{v}{version[1]}{end}" for v in ("", "v") for end in ("", ".0")] if version else [word]
+            self.vocabulary |= dict.fromkeys(same, len(self.vocabulary) + 1)
+        return self.vocabulary[word]
+
+
+@dataclass(frozen=True, order=True)
+class Match:
+    """A notice found in a text, ordered by how well it fits. Positions count words."""
+
+    fit: int  # matched words less those of the text that stand between them
+    coverage: float
+    name: str
+    first: int
+    last: int
+    named: tuple[int, int]  # where the licence's name stands; the whole match if the notice has none
+
 
 def fingerprint(words: np.ndarray) -> Iterator[tuple[int, int]]:
     """(position, hash) of the smallest run hash in every window of runs."""
@@ -81,29 +193,49 @@ def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, mixed[at]
 
 
-def align(notice: np.ndarray, words: np.ndarray, shift: int, band: int = BAND) -> tuple[int, int, int]:
+def align(notice: Notice, words: np.ndarray, shift: int, band: int = BAND) -> Match | None:
     """Longest common subsequence with each notice word at most ``band`` places from ``shift``.
 
-    Returns (matched words, first and last matched position in the text); without a match (0, 0, -1).
+    Every word of the licence's name must match, without other words in between.
     """
-    # Each cell: matches, minus the length of the matched stretch, first and last position.
-    empty = (0, 0, 0, -1)
+    # Each cell: matches, minus the length of the matched stretch, its first and last position, those of the name.
+    never = (-1, 0, 0, -1, -1, -1)
     width = 2 * band + 1
-    row = [empty] * (width + 1)
-    for i, word in enumerate(notice.tolist()):
-        fresh, left = [], empty
+    row = [(0, 0, 0, -1, -1, -1)] * (width + 1)
+    begin = shift - band
+    near = [0] * max(0, -begin) + words[max(0, begin) : max(0, begin + len(notice.words) + width)].tolist()
+    near += [0] * (len(notice.words) + width - len(near))
+    for i, word in enumerate(notice.words.tolist()):
+        fresh, left, needed, joined = [], never, notice.needed[i], notice.joined[i]
         for j in range(width):
-            at = i + shift + j - band
-            best = max(row[j + 1], left)
-            if 0 <= at < len(words) and words[at] == word:
-                matches, _, first, _ = row[j]
+            best = left if needed else max(row[j + 1], left)
+            if near[i + j] == word and row[j][0] >= 0:
+                at = begin + i + j
+                matches, _, first, _, named, until = row[j]
                 first = first if matches else at
-                best = max(best, (matches + 1, first - at, first, at))
+                if needed:
+                    named, until = at if named < 0 else named, at
+                best = max(best, (matches + 1, first - at, first, at, named, until))
             fresh.append(best)
-            left = best
-        row = [*fresh, empty]
-    matches, _, first, last = max(row)
-    return matches, first, last
+            left = never if joined else best
+        row = [*fresh, never]
+    matches, length, first, last, named, until = max(row)
+    if matches <= 0:
+        return None
+    return Match(2 * matches + length - 1, matches / len(notice.words), notice.name, first, last,
+                 (named, until) if named >= 0 else (first, last))
+
+
+def best_matches(matches: Iterable[Match], length: int) -> list[Match]:
+    """Of matches that take the same words for the licence's name, the one that fits best."""
+    taken = np.zeros(length, bool)
+    best = []
+    for match in sorted(matches, reverse=True):
+        name = taken[match.named[0] : match.named[1] + 1]
+        if not name.any():
+            name[:] = True
+            best.append(match)
+    return best
 
 
 def find_notices(text: str | None, index: NoticeIndex, coverage: float) -> list[tuple[str, float, int, int]]:
@@ -113,21 +245,15 @@ def find_notices(text: str | None, index: NoticeIndex, coverage: float) -> list[
     hit = np.isin(hashes, index.marks)
     if not hit.any():
         return []
-    found: dict[tuple[str, int], tuple[float, int]] = {}
-    tried = set()
-    for position, mark in zip(at[hit].tolist(), hashes[hit].tolist()):
-        for name, place in index.places[mark]:
-            if (name, (position - place)) in tried:
-                continue
-            tried.add((name, position - place))
-            matches, first, last = align(index.words[name], words, position - place)
-            share = matches / len(index.words[name])
-            if share >= coverage:
-                found[name, last] = max(found.get((name, last), (0.0, 0)), (share, first))
+    tried = {
+        (id(notice), position - place): (notice, position - place)
+        for position, mark in zip(at[hit].tolist(), hashes[hit].tolist()) for notice, place in index.places[mark]}
+    matches = [align(notice, words, shift) for notice, shift in tried.values()]
+    found = best_matches((match for match in matches if match and match.coverage >= coverage), len(words))
     if not found:
         return []
     spans = [match.span() for match in WORD.finditer((text or "").lower())]
-    return sorted((name, share, spans[first][0], spans[last][1]) for (name, last), (share, first) in found.items())
+    return sorted((match.name, match.coverage, spans[match.first][0], spans[match.last][1]) for match in found)
 
 
 def _zeros() -> Iterator[int]:
@@ -136,7 +262,7 @@ def _zeros() -> Iterator[int]:
 
 
 def license_notices(
-    docs: DataFrame, notices: Mapping[str, str] = NOTICES, coverage: float = 0.8,
+    docs: DataFrame, notices: Mapping[str, Wordings] = NOTICES, coverage: float = 0.8,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
     """Every licence notice in every text: (id, notice, coverage double, start long, end long, matched string).

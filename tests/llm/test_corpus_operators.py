@@ -245,6 +245,22 @@ def test_license_notices(spark, docs, empty):
     assert licenses.license_notices(empty).count() == 0
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This work is licensed under the GNU Lesser General Public License, version 3.", ["LGPL-3.0"]),
+    ("This work is licensed under the GNU General Public License, version 2.", ["GPL-2.0"]),
+    ("This work is licensed under the General Public License v3.0.", ["GPL-3.0"]),
+    ("This work is licensed under the Pebble General Public License, version 3.", []),
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ("Licensed under CC BY-NC 9.0", ["CC-BY-NC"]),
+    ("Licensed under the Mozilla Public License, version 2.0", ["MPL-2.0"]),
+    ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", ["Apache-2.0", "MIT"]),
+])
+def test_licenses_get_their_own_name(text, names):
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    assert [found[0] for found in licenses.find_notices(text, index, 0.8)] == names
+
+
 # Invented labels: "zorgish" stands for an insult, capitals and symbols for bad text.
 def labelled(spark):
     texts = [(i, prose(i, 60) + (" zorgish" if i % 3 == 0 else "") + prose(i + 900, 20)) for i in range(400)]
