@@ -1,16 +1,15 @@
 """Find licence notices in texts and say how much of each notice is there.
 
-The notices' winnowed word fingerprints form an inverted index. A text that has
-one of them near some position is a candidate there, and a sequence alignment
-within a narrow band around that position reports how many of the notice's words
-match in order and where they stand.
+Every text that holds enough of a notice has one of its anchor words. Where one
+stands with enough of the notice's other words around it, a sequence alignment
+within a narrow band reports how many of them match in order and where they are.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Set
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,10 +111,7 @@ NOTICES: dict[str, Wordings] = {
 
 # A version such as 2.0 or v3 is one word.
 WORD = re.compile(r"v?\d+(?:\.\d+)*(?![^\W_])|[^\W_]+")
-RUN = 3
-WINDOW = 2
-BAND = 4
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+BAND = 8
 
 
 @dataclass(frozen=True)
@@ -126,21 +122,42 @@ class Notice:
     words: np.ndarray
     needed: list[bool]  # the word is part of the licence's name
     joined: list[bool]  # so is the next one, with nothing between them
+    distinct: frozenset[int]
+    name_words: frozenset[int]
+
+    def spare(self, coverage: float) -> int:
+        """How many words may be missing."""
+        return sum(matches / len(self.words) >= coverage for matches in range(len(self.words)))
+
+    def possible(self, near: Set[int], coverage: float) -> bool:
+        """False if the words near an anchor can't reach the coverage in any order."""
+        return self.name_words <= near and len(self.distinct - near) <= self.spare(coverage)
 
 
 class NoticeIndex:
-    """Notices as word numbers, and the places of their fingerprints."""
+    """Notices as word numbers, and the places of their anchors.
+
+    Anchors are words of which every text that reaches the coverage has one: a
+    word of the licence's name, or else one word more than may be missing.
+    Long words are taken first, since fewer texts have them.
+    """
 
-    def __init__(self, notices: Mapping[str, Wordings]):
+    def __init__(self, notices: Mapping[str, Wordings], coverage: float = 0.8):
         self.vocabulary: dict[str, int] = {}
-        self.notices = [
-            self._read(name, text) for name, texts in notices.items()
-            for text in ((texts,) if isinstance(texts, str) else texts)]
+        self.coverage = coverage
         self.places: dict[int, list[tuple[Notice, int]]] = defaultdict(list)
-        for notice in self.notices:
-            for at, mark in fingerprint(notice.words):
-                self.places[mark].append((notice, at))
-        self.marks = np.array(sorted(self.places), np.uint64)
+        for name, texts in notices.items():
+            for text in (texts,) if isinstance(texts, str) else texts:
+                notice = self._read(name, text)
+                for at in self._anchors(notice, WORD.findall(text.lower())):
+                    self.places[int(notice.words[at])].append((notice, at))
+        self.anchors = np.zeros(len(self.vocabulary) + 1, bool)
+        self.anchors[list(self.places)] = True
+
+    def _anchors(self, notice: Notice, words: list[str]) -> list[int]:
+        longest = sorted(range(len(words)), key=lambda at: (words[at][0].isdigit(), -len(words[at])))
+        named = [at for at in longest if notice.needed[at]]
+        return named[:1] or longest[: notice.spare(self.coverage) + 1]
 
     def _read(self, name: str, text: str) -> Notice:
         words, needed, joined = [], [], []
@@ -149,7 +166,8 @@ class NoticeIndex:
             words += map(self._number, found)
             needed += [number % 2 == 1] * len(found)
             joined += [number % 2 == 1] * (len(found) - 1) + [False] * bool(found)
-        return Notice(name, np.array(words, np.int64), needed, joined)
+        return Notice(name, np.array(words, np.int64), needed, joined, frozenset(words),
+                      frozenset(word for word, must in zip(words, needed) if must))
 
     def _number(self, word: str) -> int:
         """The word's number; 2, 2.0, v2 and v2.0 are the same."""
@@ -172,27 +190,6 @@ class Match:
     named: tuple[int, int]  # where the licence's name stands; the whole match if the notice has none
 
 
-def fingerprint(words: np.ndarray) -> Iterator[tuple[int, int]]:
-    """(position, hash) of the smallest run hash in every window of runs."""
-    at, hashes = winnow(words)
-    return zip(at.tolist(), hashes.tolist())
-
-
-def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    count = len(words) - RUN + 1
-    if count <= 0:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    mixed = np.zeros(count, np.uint64)
-    for i in range(RUN):
-        mixed = (mixed ^ words[i : i + count].astype(np.uint64)) * _SPREAD
-        mixed ^= mixed >> np.uint64(29)
-    if count < WINDOW:
-        return np.array([int(mixed.argmin())]), mixed[[int(mixed.argmin())]]
-    windows = np.lib.stride_tricks.sliding_window_view(mixed, WINDOW)
-    at = np.unique(windows.argmin(1) + np.arange(len(windows)))
-    return at, mixed[at]
-
-
 def align(notice: Notice, words: np.ndarray, shift: int, band: int = BAND) -> Match | None:
     """Longest common subsequence with each notice word at most ``band`` places from ``shift``.
 
@@ -239,16 +236,18 @@ def best_matches(matches: Iterable[Match], length: int) -> list[Match]:
 
 
 def find_notices(text: str | None, index: NoticeIndex, coverage: float) -> list[tuple[str, float, int, int]]:
-    """(notice, coverage, start, end) with character offsets, one for each place of a notice."""
+    """(notice, coverage, start, end) with character offsets, one for each place of a notice.
+
+    ``coverage`` must not be below the index's.
+    """
     words = np.array(list(map(index.vocabulary.get, WORD.findall((text or "").lower()), _zeros())), np.int64)
-    at, hashes = winnow(words)
-    hit = np.isin(hashes, index.marks)
-    if not hit.any():
-        return []
-    tried = {
-        (id(notice), position - place): (notice, position - place)
-        for position, mark in zip(at[hit].tolist(), hashes[hit].tolist()) for notice, place in index.places[mark]}
-    matches = [align(notice, words, shift) for notice, shift in tried.values()]
+    matches = []
+    for position in np.flatnonzero(index.anchors[words]).tolist():
+        for notice, place in index.places[int(words[position])]:
+            shift = position - place
+            near = words[max(0, shift - BAND) : shift + len(notice.words) + BAND]
+            if notice.possible(set(near.tolist()), coverage):
+                matches.append(align(notice, words, shift))
     found = best_matches((match for match in matches if match and match.coverage >= coverage), len(words))
     if not found:
         return []
@@ -276,7 +275,7 @@ def license_notices(
     kind = docs.schema[id_column].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = NoticeIndex(notices)
+        index = NoticeIndex(notices, coverage)
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch.column(1).to_pylist()):

@@ -261,6 +261,20 @@ def test_licenses_get_their_own_name(text, names):
     assert [found[0] for found in licenses.find_notices(text, index, 0.8)] == names
 
 
+def test_no_notice_that_reaches_the_coverage_is_missed():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    for text, name in (("Released under MIT License.", "MIT"), ("Licensed by CC BY-NC 4.0", "CC-BY-NC-4.0")):
+        assert [found[0] for found in licenses.find_notices(f"A stone. {text} A river.", index, 0.8)] == [name]
+    rng = random.Random(5)
+    for name in ("MIT header", "BSD header", "ISC header"):
+        words = licenses.WORD.findall(licenses.NOTICES[name])
+        for _ in range(20):
+            changed = list(words)
+            for at in rng.sample(range(len(words)), len(words) // 5):
+                changed[at] = "pebble"
+            assert [found[0] for found in licenses.find_notices(" ".join(changed), index, 0.8)] == [name]
+
+
 # Invented labels: "zorgish" stands for an insult, capitals and symbols for bad text.
 def labelled(spark):
     texts = [(i, prose(i, 60) + (" zorgish" if i % 3 == 0 else "") + prose(i + 900, 20)) for i in range(400)]
