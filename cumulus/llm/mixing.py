@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cumulus.session import stored
-from cumulus.llm.text import whitespace_words
+from cumulus.llm.text import positions, whitespace_words
 
 
 def cyclic_weights(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
@@ -78,7 +78,7 @@ class MixPlan:
     sources: DataFrame  # one row per source: sizes, target, whole passes, cells and blocks
     edges: DataFrame  # per source the cell that is taken in part
     fitting: DataFrame  # per source the ids taken from that cell
-    blocks: DataFrame  # the shard of every block of every source
+    blocks: DataFrame  # per source the shards of its blocks, in order
     seed: int
 
 
@@ -133,33 +133,51 @@ def plan_mix(
         .groupBy("named", "id").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
         .groupBy("named").agg(F.collect_list(F.struct("size", "id")).alias("docs"), F.first("room").alias("room"))
         .select(F.col("named").alias("fit_source"), F.explode(_that_fit(F.col("docs"), F.col("room"))).alias("fit_id")))
-    blocks = split_blocks(sources.select("source", "blocks"), shards, seed).select(
-        F.col("source").alias("block_source"), F.col("block").alias("block_number"), "shard")
+    blocks = (
+        split_blocks(sources.select("source", "blocks"), shards, seed).groupBy("source")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "shard")))["shard"].alias("block_shards"))
+        .withColumnRenamed("source", "block_source"))
     return MixPlan(sources, edges, stored(spark, fitting, "mix-fitting"), stored(spark, blocks, "mix-blocks"), seed), sizes
 
 
-def draw_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
-    """Add ``copies``, ``copy``, ``mix_shard`` and ``mix_order`` to rows (id, source, ...), one row per copy.
+def deal_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
+    """Add ``copies``, ``mix_shard`` and ``mix_order`` to rows (id, source, ...), one row each.
 
-    ``copies`` is how often the row is drawn and ``copy`` counts from 0. A row that
-    the mix leaves out stays once, with 0 copies and the other three NULL. The
-    rows meet only the plan's small tables, so wide rows need no shuffle here.
+    ``copies`` is how often the row is drawn. The other two are arrays with the
+    shard of each copy and its place in the shard's order, empty for a row that
+    the mix leaves out. The rows meet only the plan's small tables, so wide rows
+    need no shuffle here.
     """
     partly = F.col("edge_cell").isNull() | (F.col("cell") < F.col("edge_cell")) | F.col("fit_source_found")
     copies = F.col("passes") + F.coalesce(partly, F.lit(False)).cast("int")
     fitting = plan.fitting.withColumn("fit_source_found", F.lit(True))
-    counted = (
+    numbers = positions(F.col("copies"))
+
+    def block(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(plan.seed), copy, "id"), "blocks").cast("int")
+
+    return (
         _placed(rows, plan.sources.select("source", "passes", "cells", "blocks"), plan.seed)
         .join(plan.edges.drop("room"), F.col("named").eqNullSafe(F.col("edge")), "left")
         .join(fitting, F.col("source").eqNullSafe(F.col("fit_source")) & F.col("id").eqNullSafe(F.col("fit_id")), "left")
-        .withColumn("copies", copies))
-    drawn = counted.select(*rows.columns, "blocks", "copies", F.explode_outer(
-        F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))).alias("copy"))
-    block = F.when(F.col("copy").isNotNull(), F.pmod(F.xxhash64(F.lit(plan.seed), "copy", "id"), "blocks"))
-    order = F.when(F.col("copy").isNotNull(), F.xxhash64("id", "copy", F.lit(plan.seed + 1)))
-    return drawn.withColumn("block", block).join(
-        plan.blocks, F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("block_number")), "left"
-    ).select(*rows.columns, "copies", "copy", F.col("shard").alias("mix_shard"), order.alias("mix_order"))
+        .join(plan.blocks, F.col("source").eqNullSafe(F.col("block_source")), "left")
+        .withColumn("copies", copies)
+        .select(
+            *rows.columns, "copies",
+            F.transform(numbers, lambda copy: F.get("block_shards", block(copy))).alias("mix_shard"),
+            F.transform(numbers, lambda copy: F.xxhash64("id", copy, F.lit(plan.seed + 1))).alias("mix_order")))
+
+
+def draw_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
+    """Add ``copies``, ``copy``, ``mix_shard`` and ``mix_order`` to rows (id, source, ...), one row per copy.
+
+    ``copies`` is how often the row is drawn and ``copy`` counts from 0. A row that
+    the mix leaves out stays once, with 0 copies and the other three NULL.
+    """
+    dealt = deal_copies(rows, plan)
+    return dealt.select(
+        *rows.columns, "copies", F.posexplode_outer(F.arrays_zip("mix_shard", "mix_order")).alias("copy", "place")
+    ).select(*rows.columns, "copies", "copy", "place.mix_shard", "place.mix_order")
 
 
 def _that_fit(docs: Column, room: Column) -> Column:
@@ -181,10 +199,12 @@ def mixed_documents(
 ) -> DataFrame:
     """The mixed corpus: every drawn copy of every document, shuffled within its shard.
 
-    Columns stay as they were. A document drawn more than once appears as often.
+    The shards follow each other, each in its order, and are cut into partitions
+    of like size. Columns stay as they were. A document drawn more than once
+    appears as often.
     """
     plan, _ = plan_mix(spark, docs, weights, shards, id_column=id_column, source_column=source_column, **options)
     rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"), F.struct("*").alias("doc"))
     return (
         draw_copies(rows, plan).where("copy is not null")
-        .repartition("mix_shard", "mix_order").sortWithinPartitions("mix_shard", "mix_order").select("doc.*"))
+        .repartitionByRange("mix_shard", "mix_order").sortWithinPartitions("mix_shard", "mix_order").select("doc.*"))

@@ -48,12 +48,16 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, with its source's size and target."""
+    """How many words of each document the mix takes, with its source's size and target.
+
+    ``mix_shard`` and ``mix_order`` list the shard and the place in it of every copy.
+    """
     plan, sizes = mixing.plan_mix(spark, _table(spark, data_dir, "documents"))
-    taken = mixing.draw_copies(sizes, plan).where("copies = 0 or copy = 0")
+    taken = mixing.deal_copies(sizes, plan)
     sources = plan.sources.select(F.col("source").alias("named"), "source_size", "target")
     return taken.join(sources, F.col("source").eqNullSafe(F.col("named"))).select(
-        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+        "mix_shard", "mix_order")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

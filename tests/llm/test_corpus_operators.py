@@ -16,6 +16,7 @@ from cumulus.llm import (
     mixing,
     quality_classifier,
     quality_rules,
+    queries,
     sharding,
     simhash,
     token_counts,
@@ -178,6 +179,18 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixed_documents(spark, empty).count() == 0
 
 
+def test_mixed_shards_stay_together_in_order(spark, docs, tmp_path):
+    plan, sizes = mixing.plan_mix(spark, docs, shards=5, cell_rows=4)
+    draws = [row for row in mixing.draw_copies(sizes, plan).collect() if row["copy"] is not None]
+    draws.sort(key=lambda row: (row["mix_shard"], row["mix_order"]))
+    mixed = mixing.mixed_documents(spark, docs, shards=5, cell_rows=4)
+    assert [row["doc_id"] for row in mixed.collect()] == [row["id"] for row in draws]
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for row in queries.source_mix(spark, str(tmp_path)).collect():
+        assert len(row["mix_shard"]) == len(row["mix_order"]) and len(row["mix_shard"]) * row["size"] == row["taken"]
+        assert all(0 <= shard < 24 for shard in row["mix_shard"])
+
+
 def test_blocks_split_exactly(spark):
     quotas = spark.createDataFrame([("a", 70), ("b", 10), (None, 1)], "source string, blocks int")
     dealt = mixing.split_blocks(quotas, 6, 1).collect()
