@@ -1,8 +1,9 @@
 """Mix the sources of a corpus to target weights.
 
 Each source gets a target in words. It is met by whole passes over the source,
-then by randomly chosen cells of documents, and last by the documents of one
-further cell that fit in what is missing. The copies drawn from a source form
+then by randomly chosen cells of documents, and by the documents of one further
+cell that fit in what is missing. If long documents leave a gap there, shorter
+ones from the whole source fill it. The copies drawn from a source form
 blocks, and a splitting tree deals the exact block quotas among the output
 shards: at each node a random draw without replacement sends the due number of
 blocks to the left half, so the counts per source follow the multivariate
@@ -77,7 +78,7 @@ class MixPlan:
 
     sources: DataFrame  # one row per source: sizes, target, whole passes, cells and blocks
     edges: DataFrame  # per source the cell that is taken in part
-    fitting: DataFrame  # per source the ids taken from that cell
+    fitting: DataFrame  # the ids taken from that cell or to fill the gap it leaves, and how often
     blocks: DataFrame  # per source the shards of its blocks, in order
     seed: int
 
@@ -89,6 +90,75 @@ def _placed(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     ).withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), "id"), "cells"))
 
 
+def _fitting(spark: SparkSession, placed: DataFrame, edges: DataFrame, most_passes: int) -> DataFrame:
+    """The documents that fill the end of each target: (fit_source, fit_id, fit_copies).
+
+    First come those of the edge cell that fit, largest first. The gap that they
+    leave is filled with documents no larger than it: from the later cells, then
+    with further copies, up to ``most_passes`` in all. Whole packs are taken, the
+    documents of one cell with sizes of the same power of two, and last single
+    documents of the pack with the smallest ones. So what is still missing is
+    less than twice the smallest document that could be added.
+    """
+    ends = stored(
+        spark,
+        placed.join(edges, F.col("named").eqNullSafe(F.col("edge")) & (F.col("cell") == F.col("edge_cell")))
+        .groupBy("named", "id").agg(F.sum("size").alias("size"), F.first("room").alias("room"), F.first("cell").alias("cell"))
+        .groupBy("named").agg(
+            _that_fit(F.collect_list(F.struct("size", "id")), F.first("room")).alias("fit"), F.first("cell").alias("edge_cell"))
+        .select(F.col("named").alias("edge"), "edge_cell", "fit.ids", F.col("fit.room").alias("gap")), "mix-ends")
+
+    used = F.col("passes") + (F.col("cell") <= F.col("edge_cell")).cast("int")
+    small = stored(
+        spark,
+        placed.join(ends.drop("ids"), F.col("named").eqNullSafe(F.col("edge")))
+        .groupBy("named", "id").agg(
+            F.sum("size").alias("size"), F.first("cell").alias("cell"), F.first("gap").alias("gap"), F.first(used).alias("used"))
+        .where("size > 0 and size <= gap")
+        .withColumn("turn", F.explode(F.transform(positions(most_passes - F.col("used")), lambda i: i + F.col("used"))))
+        .select("named", "id", "size", "gap", F.struct(
+            F.floor(F.log2("size")).cast("int").alias("scale"), "turn", "cell").alias("pack")), "mix-small")
+    packs = (
+        small.groupBy("named", "pack").agg(F.sum("size").alias("total"), F.first("gap").alias("gap"))
+        .groupBy("named").agg(_whole_packs(
+            F.collect_list(F.struct("pack.turn", (-F.col("total")).alias("less"), "pack")), F.first("gap")).alias("fill")))
+    chosen = stored(
+        spark,
+        packs.select(F.col("named").alias("filled"), F.col("fill.room").alias("room"), F.explode(F.concat(
+            F.transform("fill.taken", lambda pack: F.struct(pack.alias("chosen"), F.lit(True).alias("whole"))),
+            F.transform(F.array_compact(F.array("fill.smallest")),
+                        lambda pack: F.struct(pack.alias("chosen"), F.lit(False).alias("whole"))))).alias("part"))
+        .select("filled", "room", "part.*"), "mix-packs")
+    picked = small.join(chosen, F.col("named").eqNullSafe(F.col("filled")) & (F.col("pack") == F.col("chosen")))
+    single = picked.where("not whole").groupBy("named").agg(
+        _that_fit(F.collect_list(F.struct("size", "id")), F.first("room")).alias("fit"))
+    return (
+        ends.select(F.col("edge").alias("fit_source"), F.explode("ids").alias("fit_id"))
+        .unionAll(picked.where("whole").select("named", "id"))
+        .unionAll(single.select("named", F.explode("fit.ids")))
+        .groupBy("fit_source", "fit_id").agg(F.count("*").cast("int").alias("fit_copies")))
+
+
+def _whole_packs(packs: Column, room: Column) -> Column:
+    """Packs (turn, minus their size, pack) taken whole, earlier turns and larger packs first, as long as they fit.
+
+    Gives the room left, the packs taken, and of the others the one with the smallest documents.
+    """
+    pack = "struct<scale:int,turn:int,cell:bigint>"
+    start = F.struct(
+        room.cast("double").alias("room"), F.array().cast(f"array<{pack}>").alias("taken"),
+        F.lit(None).cast(pack).alias("smallest"))
+
+    def add(state: Column, item: Column) -> Column:
+        fits = -item["less"] <= state["room"]
+        return F.struct(
+            F.when(fits, state["room"] + item["less"]).otherwise(state["room"]).alias("room"),
+            F.when(fits, F.concat(state["taken"], F.array(item["pack"]))).otherwise(state["taken"]).alias("taken"),
+            F.when(fits, state["smallest"]).otherwise(F.least(state["smallest"], item["pack"])).alias("smallest"))
+
+    return F.aggregate(F.sort_array(packs), start, add)
+
+
 def plan_mix(
     spark: SparkSession, docs: DataFrame, weights: DataFrame | None = None, shards: int = 24,
     most_passes: int = 3, blocks_per_shard: int = 64, cell_rows: int = 1000, seed: int = 17,
@@ -101,7 +171,7 @@ def plan_mix(
     NULL is a source like any other. Rows that repeat an id are taken or left
     together. Everything follows from ids and the seed, so reruns agree. The
     tables of the plan have a row per source, per block (``shards`` times
-    ``blocks_per_shard``) or per document of one cell in each source.
+    ``blocks_per_shard``) or per document taken to fill the end of a target.
     """
     sizes = stored(spark, docs.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"),
@@ -128,11 +198,7 @@ def plan_mix(
         cells.withColumn("upto", upto).where("upto > rest").groupBy("named")
         .agg(F.min(F.struct("cell", room.alias("room"))).alias("first"))
         .select(F.col("named").alias("edge"), F.col("first.cell").alias("edge_cell"), "first.room"), "mix-edges")
-    fitting = (
-        placed.join(edges, F.col("named").eqNullSafe(F.col("edge")) & (F.col("cell") == F.col("edge_cell")))
-        .groupBy("named", "id").agg(F.sum("size").alias("size"), F.first("room").alias("room"))
-        .groupBy("named").agg(F.collect_list(F.struct("size", "id")).alias("docs"), F.first("room").alias("room"))
-        .select(F.col("named").alias("fit_source"), F.explode(_that_fit(F.col("docs"), F.col("room"))).alias("fit_id")))
+    fitting = _fitting(spark, placed, edges, most_passes)
     blocks = (
         split_blocks(sources.select("source", "blocks"), shards, seed).groupBy("source")
         .agg(F.sort_array(F.collect_list(F.struct("block", "shard")))["shard"].alias("block_shards"))
@@ -148,9 +214,8 @@ def deal_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
     the mix leaves out. The rows meet only the plan's small tables, so wide rows
     need no shuffle here.
     """
-    partly = F.col("edge_cell").isNull() | (F.col("cell") < F.col("edge_cell")) | F.col("fit_source_found")
-    copies = F.col("passes") + F.coalesce(partly, F.lit(False)).cast("int")
-    fitting = plan.fitting.withColumn("fit_source_found", F.lit(True))
+    partly = F.col("edge_cell").isNull() | (F.col("cell") < F.col("edge_cell"))
+    copies = F.col("passes") + partly.cast("int") + F.coalesce("fit_copies", F.lit(0))
     numbers = positions(F.col("copies"))
 
     def block(copy: Column) -> Column:
@@ -159,7 +224,7 @@ def deal_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
     return (
         _placed(rows, plan.sources.select("source", "passes", "cells", "blocks"), plan.seed)
         .join(plan.edges.drop("room"), F.col("named").eqNullSafe(F.col("edge")), "left")
-        .join(fitting, F.col("source").eqNullSafe(F.col("fit_source")) & F.col("id").eqNullSafe(F.col("fit_id")), "left")
+        .join(plan.fitting, F.col("source").eqNullSafe(F.col("fit_source")) & F.col("id").eqNullSafe(F.col("fit_id")), "left")
         .join(plan.blocks, F.col("source").eqNullSafe(F.col("block_source")), "left")
         .withColumn("copies", copies)
         .select(
@@ -181,7 +246,7 @@ def draw_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
 
 
 def _that_fit(docs: Column, room: Column) -> Column:
-    """Ids taken greedily, largest first, as long as they fit in the room."""
+    """Ids taken greedily, largest first, as long as they fit in the room, and the room left."""
     start = F.struct(room.cast("double").alias("room"), F.array().cast("array<bigint>").alias("ids"))
 
     def add(state: Column, doc: Column) -> Column:
@@ -190,7 +255,7 @@ def _that_fit(docs: Column, room: Column) -> Column:
             F.when(fits, state["room"] - doc["size"]).otherwise(state["room"]).alias("room"),
             F.when(fits, F.concat(state["ids"], F.array(doc["id"].cast("long")))).otherwise(state["ids"]).alias("ids"))
 
-    return F.aggregate(F.sort_array(docs, asc=False), start, add, lambda state: state["ids"])
+    return F.aggregate(F.sort_array(docs, asc=False), start, add)
 
 
 def mixed_documents(

@@ -179,6 +179,21 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mixed_documents(spark, empty).count() == 0
 
 
+@pytest.mark.parametrize("weights", [(1.0, 1.0), (3.0, 7.0)])
+def test_short_documents_fill_the_gap_of_a_long_one(spark, weights):
+    texts = [("a", 3000)] + [("a", 20)] * 60 + [("b", 50)] * 100
+    table = spark.createDataFrame([(i, "word " * n, s) for i, (s, n) in enumerate(texts)], "doc_id long, text string, source string")
+    shares = spark.createDataFrame(list(zip("ab", weights)), "source string, weight double")
+    for seed in (1, 2):
+        plan, sizes = mixing.plan_mix(spark, table, shares, shards=3, cell_rows=10, seed=seed)
+        taken = Counter()
+        for row in mixing.deal_copies(sizes, plan).collect():
+            taken[row["source"]] += row["copies"] * row["size"]
+            assert row["copies"] <= 3
+        for source in plan.sources.collect():
+            assert 0 <= source["target"] - taken[source["source"]] < {"a": 40, "b": 100}[source["source"]]
+
+
 def test_mixed_shards_stay_together_in_order(spark, docs, tmp_path):
     plan, sizes = mixing.plan_mix(spark, docs, shards=5, cell_rows=4)
     draws = [row for row in mixing.draw_copies(sizes, plan).collect() if row["copy"] is not None]
