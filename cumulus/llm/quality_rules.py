@@ -9,7 +9,9 @@ second of work go first, so later rules see only the texts that are left.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,29 +28,49 @@ def repeated_window_words(words: Column, window: int = REPEAT_WINDOW) -> Column:
 
     A run's 64-bit hash is moved up by as many bits as the text's positions
     need, and its position fills the gap. One sort of plain integers then
-    brings equal runs together.
+    brings equal runs together. Should two different runs have met there, the
+    text's runs are sorted by their words instead, so the count is always exact.
     """
 
+    def run(words: Column, at: Column) -> list[Column]:
+        return [F.get(words, at + j) for j in range(window)]
+
     def tagged(words: Column, bits: Column) -> Column:
         return F.sort_array(F.transform(
             positions(F.size(words) - (window - 1)),
-            lambda i: _shift("shiftleft", F.xxhash64(*[F.get(words, i + j) for j in range(window)]), bits)
-            .bitwiseOR(i.cast("long")),
+            lambda i: _shift("shiftleft", F.xxhash64(*run(words, i)), bits).bitwiseOR(i.cast("long")),
         ))
 
-    def covered(runs: Column, bits: Column) -> Column:
+    def covered(pairs: Column, place: Callable[[Column], Column]) -> Column:
+        again = F.array_distinct(F.concat(pairs, F.transform(pairs, lambda i: i + 1)))
+        return covered_words(F.transform(again, lambda i: F.struct(
+            place(i).alias("at"), F.lit(window).alias("length"))))
+
+    def by_words(words: Column) -> Column:
+        runs = F.sort_array(F.transform(
+            positions(F.size(words) - (window - 1)),
+            lambda i: F.struct(F.array(*run(words, i)).alias("run"), i.cast("long").alias("at"))))
+        return let(runs, lambda runs: covered(
+            F.filter(positions(F.size(runs) - 1), lambda i: F.get(runs, i)["run"] == F.get(runs, i + 1)["run"]),
+            lambda i: F.get(runs, i)["at"]))
+
+    def by_hashes(words: Column, runs: Column, bits: Column) -> Column:
+        def place(i: Column) -> Column:
+            return F.get(runs, i).bitwiseAND(_shift("shiftleft", F.lit(1).cast("long"), bits) - 1)
+
+        def differ(i: Column) -> Column:
+            here, there = (run(words, place(at).cast("int")) for at in (i, i + 1))
+            return reduce(or_, (a != b for a, b in zip(here, there)))
+
         pairs = F.filter(
             positions(F.size(runs) - 1),
             lambda i: _shift("shiftright", F.get(runs, i).bitwiseXOR(F.get(runs, i + 1)), bits) == 0,
         )
-        again = F.array_distinct(F.concat(pairs, F.transform(pairs, lambda i: i + 1)))
-        mask = _shift("shiftleft", F.lit(1).cast("long"), bits) - 1
-        return covered_words(F.transform(again, lambda i: F.struct(
-            F.get(runs, i).bitwiseAND(mask).alias("at"), F.lit(window).alias("length"))))
+        return let(pairs, lambda pairs: F.when(F.exists(pairs, differ), by_words(words)).otherwise(covered(pairs, place)))
 
     return let(words, lambda words: let(
         F.length(F.bin(F.size(words))), lambda bits: let(
-            tagged(words, bits), lambda runs: covered(runs, bits))))
+            tagged(words, bits), lambda runs: by_hashes(words, runs, bits))))
 
 
 def _shift(direction: str, value: Column, bits: Column) -> Column:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from cumulus.llm import (
     decontamination,
@@ -23,6 +24,7 @@ from cumulus.llm import (
     toxicity,
     url_filters,
 )
+from cumulus.llm.text import whitespace_words
 
 # Extra columns whose names operators also use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, size long, shard int, copy string, words string"
@@ -67,6 +69,15 @@ def test_text_measures(spark, docs, empty):
     assert quality_rules.judge_texts(spark, empty).count() == 0
 
 
+def test_repeats_are_exact_when_hashes_collide(spark, monkeypatch):
+    texts = ["aa bb cc dd ee ff gg hh", "aa bb cc dd aa bb cc ee", "a b", ""]
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    # Runs of equal length get the same hash.
+    monkeypatch.setattr(quality_rules.F, "xxhash64", lambda *words: F.length(F.concat(*words)).cast("long"))
+    counted = table.select("text", quality_rules.repeated_window_words(whitespace_words(F.col("text"))).alias("n")).collect()
+    assert {row["text"]: row["n"] for row in counted} == dict(zip(texts, (0, 6, 0, 0)))
+
+
 def test_cascade_keeps_what_every_rule_passes(spark, docs, empty):
     verdicts = quality_rules.judge_texts(spark, docs).collect()
     kept = quality_rules.keep_good_texts(spark, docs)
