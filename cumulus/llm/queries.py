@@ -7,15 +7,21 @@ each) and returns one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm import (
+    centroids,
     decontamination,
     licenses,
+    merkle,
     mixing,
     quality_classifier,
     quality_rules,
+    repeats,
     sharding,
     simhash,
     token_counts,
@@ -113,3 +119,39 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(spark, _table(spark, data_dir, "documents"))
     return groups.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster, its distance to the centroid, and how tight its cluster and all clusters are."""
+    assigned, found = centroids.cluster_vectors(spark, _table(spark, data_dir, "embeddings"))
+    digests = [(i, hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest()) for i, centroid in enumerate(found)]
+    clusters = centroids.cluster_inertia(assigned).join(
+        spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    # One row for each cluster, however many vectors there are.
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf and proof in the dataset's hash tree, and whether it passes an audit.
+
+    The audit stands for a copy of the dataset in which a fifth of the texts
+    lost their capitals: each document found there is folded to the root.
+    """
+    docs = _table(spark, data_dir, "documents")
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    altered = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    digest = merkle.record_digest(*fields, F.col("text"))
+    records = docs.select(
+        F.col("doc_id").alias("id"), "source", digest.alias("digest"),
+        F.when(altered, merkle.record_digest(*fields, lowered)).otherwise(digest).alias("found"))
+    return merkle.fold_records(merkle.build_manifest(spark, records), "found").select(
+        F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def text_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document repeats from earlier ones, and a digest of what is left without them."""
+    return repeats.remove_repeats(spark, _table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
