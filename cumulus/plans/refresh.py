@@ -17,6 +17,8 @@ Storage layout under the warehouse root, one folder per table:
 - ``fact_weather_history``: insert-only, partitioned by entry day. A batch
   compares itself only with the days it touches (and the NULL-day partition),
   so a daily run does not read all of history.
+- ``pending_history``: the readings that history is taking in, so that an
+  append that stops halfway is completed by the next one.
 - ``landing_checks``: the quality gate's last report (replaced).
 """
 
@@ -56,6 +58,8 @@ PUBLISH_ORDER = (
     "fact_weather_history",
 )
 HISTORY_PARTITION = "entry_day"
+# The rows that an append is adding to history, kept until all of them are stored.
+PENDING_HISTORY = "pending_history"
 REJECTS_PARTITION = "batch_id"
 FETCH_DAY = "fetch_day"
 # Storage partitions of the rejects table: the fetch day, then the batch.
@@ -127,6 +131,31 @@ def history_candidates(spark: SparkSession, path: str, dated: DataFrame) -> Data
     return touched.unionByName(stored.where(F.col(HISTORY_PARTITION).isNull()))
 
 
+def _store_pending(spark: SparkSession, warehouse: str, resumed: bool) -> None:
+    """Move the pending readings into history; a resumed move leaves out those that are there already.
+
+    A batch has one reading for each place and entry date, and none that
+    history held before, so a reading found there came from the same append.
+    """
+    path, pending_path = table_path(warehouse, "fact_weather_history"), table_path(warehouse, PENDING_HISTORY)
+    pending = read_table(spark, pending_path, HISTORY_STORED)
+    if resumed and exists(spark, path):
+        dated = pending.where(F.col("entry_date").isNotNull())
+        held = history_candidates(spark, path, dated).select(
+            F.col("location_key").alias("held_key"), F.col("entry_date").alias("held_date"))
+        pending = pending.join(
+            held, (F.col("location_key") == F.col("held_key")) & F.col("entry_date").eqNullSafe(F.col("held_date")), "left_anti")
+    append_batch(pending, path, HISTORY_STORED, partition_by=[HISTORY_PARTITION])
+    reset_table(spark, pending_path, HISTORY_STORED)
+
+
+def finish_append(spark: SparkSession, warehouse: str) -> None:
+    """Complete a history append that stopped while its readings were being stored, if there is one."""
+    path = table_path(warehouse, PENDING_HISTORY)
+    if exists(spark, f"{path}/_SUCCESS") and not read_table(spark, path, HISTORY_STORED).isEmpty():
+        _store_pending(spark, warehouse, resumed=True)
+
+
 def append_history(
     spark: SparkSession,
     warehouse: str,
@@ -143,7 +172,13 @@ def append_history(
     (whether the batch holds a NULL entry_date) may be passed when already
     known, saving one job; with ``history_has_null_dates`` known too, the
     join for stored NULL-dated rows is left out when there are none.
+
+    A reading without an entry date keeps out all later ones of its place, so
+    half an append must never be taken for history. The unseen readings are
+    therefore written aside first; if storing them stops halfway, the next
+    append completes it before it looks for unseen readings of its own.
     """
+    finish_append(spark, warehouse)
     path = table_path(warehouse, "fact_weather_history")
     if not exists(spark, path):
         fresh = models.fact_history(staged)
@@ -158,7 +193,10 @@ def append_history(
             undated = models.fact_history(staged.where(F.col("entry_date").isNull()))
             fresh = fresh.unionByName(undated.join(locations, on="location_key", how="left_anti"))
     fresh = fresh.withColumn(HISTORY_PARTITION, F.col("entry_date").cast("date"))
-    return append_batch(fresh, path, HISTORY_STORED, partition_by=[HISTORY_PARTITION])
+    count = replace_table(fresh, table_path(warehouse, PENDING_HISTORY), HISTORY_STORED)
+    if count or not exists(spark, path):
+        _store_pending(spark, warehouse, resumed=False)
+    return count
 
 
 def refresh_batch(

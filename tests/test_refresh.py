@@ -167,3 +167,32 @@ def test_dimension_append_cut_short_is_repaired(spark):
     members = read_warehouse_table(spark, warehouse, "dim_location")
     assert {(r["city_name"], r["country"]) for r in members.collect()} == {(r[1], r[0]) for r in rows}
     assert members.count() == 60
+
+
+def test_history_append_cut_short_is_completed(spark, monkeypatch):
+    """An undated reading that was stored alone must not keep out the other readings of its batch."""
+    from cumulus.plans import refresh
+
+    warehouse = tempfile.mkdtemp(prefix="cumulus-cut-history-")
+    rows = [_place("Alpha", "51.1", None, 1), _place("Alpha", "51.1", T(10, 5), 1), _place("Beta", "51.2", T(10, 5), 1)]
+    staged = models.stage(spark.createDataFrame(rows, schemas.WEATHER_RAW))
+    refresh.append_history(spark, warehouse, staged.where("city_name = 'Beta'"))
+
+    def stop_halfway(table, path, *args, **options):
+        store(table.where("entry_date is null"), path, *args, **options)
+        raise OSError("the commit stopped")
+
+    store = refresh.append_batch
+    monkeypatch.setattr(refresh, "append_batch", stop_halfway)
+    with pytest.raises(OSError):
+        refresh.append_history(spark, warehouse, staged)
+    monkeypatch.setattr(refresh, "append_batch", store)
+
+    def places():
+        history = read_warehouse_table(spark, warehouse, "fact_weather_history")
+        return sorted((r["city_name"], str(r["entry_date"])) for r in history.collect())
+
+    assert places() == [("Alpha", "None"), ("Beta", "2024-01-01 10:05:00")]
+    for _ in range(2):
+        assert refresh.append_history(spark, warehouse, staged) == 0
+        assert places() == [("Alpha", "2024-01-01 10:05:00"), ("Alpha", "None"), ("Beta", "2024-01-01 10:05:00")]
