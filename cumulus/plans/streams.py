@@ -10,6 +10,7 @@ from cumulus.sources.inputs import stream_source
 from cumulus.sources.tables import table_path
 from cumulus.streaming.hourly_stats import hourly_stats, run_hourly_stats
 from cumulus.streaming.ingest import ingested_history, run_ingest
+from cumulus.streaming.silences import run_silence_watch, silences
 
 
 def stream_hourly_location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,14 @@ def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingested_history(spark, warehouse)
 
 
+def stream_silent_places(spark: SparkSession, data_dir: str, limit_hours: int = 36) -> DataFrame:
+    """Spans longer than the limit in which a place did not report, watched by a stream over the landing archive."""
+    warehouse = new_folder(spark, "silent-places")
+    folder, files = stream_source(spark, data_dir, "weather_raw")
+    run_silence_watch(spark, folder, warehouse, table_path(warehouse, "_checkpoint"), limit_hours, file_glob=files)
+    return silences(spark, warehouse, limit_hours)
+
+
 STREAM_HOURLY_STATS_SQL = f"""
 with r as (
     select {LOCATION_KEY_SQL} as location_key,
@@ -38,3 +47,11 @@ select location_key, observation_hour, count(*) as rows,
     max(cast(wind_speed as double)) as max_wind_speed
 from r group by all
 """
+
+STREAM_SILENT_PLACES_SQL = f"""
+with r as (select distinct {LOCATION_KEY_SQL} as location_key, entry_date from weather_raw where entry_date is not null),
+n as (select *, lead(entry_date) over (partition by location_key order by entry_date) as resumed_at,
+    (select max(entry_date) from r) as newest from r)
+select location_key, entry_date as silent_since, resumed_at from n
+where coalesce(resumed_at, newest) - entry_date > interval 36 hours
+"""
