@@ -9,8 +9,9 @@ earlier document is joined to maximal repeats.
 
 The probes are the bulk of the work: one for each word. They travel packed in
 arrays, one for each piece of input and range of hashes. Blocks that several
-documents of a piece share are noted in the piece and sent once, so a passage
-in a third of all documents doesn't fill one task.
+texts of a piece share are noted in the piece and sent once, so a passage in a
+third of all documents doesn't fill one task. Copies of a whole text count as
+that text, under a hash of it, and only its first document is looked at again.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.llm.rolling import WORD_BASES, run_hashes, text_bytes, word_hashes
 from cumulus.session import stored
 
-# Words probed together, and the words whose probes one task compares.
+# Words probed together, and the number of probes that one task compares at a time.
 PIECE_WORDS = 1 << 21
-RANGE_WORDS = 1 << 22
-_PACKED = "part int, docs binary, blocks binary"
+RANGE_WORDS = 1 << 20
+_PACKED = "part int, texts binary, blocks binary"
 
 
 def _groups(order: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -38,15 +39,15 @@ def _groups(order: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _probes(texts: dict[bytes, int], length: int, parts: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Packed probes (part, documents, hashes) of different texts, each with its document.
+    """Packed probes (part, marks of texts, hashes) of different texts, each with its mark.
 
     The lowest bit of a hash tells whether it is also a block. Negative parts
     hold hashes that several of the texts share.
     """
-    ids = np.fromiter(texts.values(), np.int64, len(texts))
+    marks = np.fromiter(texts.values(), np.int64, len(texts))
     words, bounds = word_hashes(list(texts))
     hashes = run_hashes(words, length)
-    owner = np.repeat(np.arange(len(ids)), np.diff(bounds))[: len(hashes)]
+    owner = np.repeat(np.arange(len(marks)), np.diff(bounds))[: len(hashes)]
     at = np.arange(len(hashes))
     inside = at + length <= bounds[owner + 1]
     owner, at = owner[inside], at[inside]
@@ -74,28 +75,28 @@ def _probes(texts: dict[bytes, int], length: int, parts: int) -> Iterator[tuple[
         for start, stop in zip(edges[:-1], edges[1:]):
             own = rows[start:stop]
             to = int(part[own[0]])
-            yield -1 - to if sign else to, ids[owner[own]], packed[own]
+            yield -1 - to if sign else to, marks[owner[own]], packed[own]
 
 
 def _packed_probes(length: int, parts: int, piece_words: int):
-    """For batches (id, text): the packed probes of their texts, equal texts of a piece only once."""
+    """For batches (mark, text): the packed probes of their texts, equal texts of a piece only once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts: dict[bytes, int] = {}
         held = 0
 
         def flush() -> pa.RecordBatch:
-            rows = [(part, docs.tobytes(), hashes.tobytes()) for part, docs, hashes in _probes(texts, length, parts)]
+            rows = [(part, marks.tobytes(), hashes.tobytes()) for part, marks, hashes in _probes(texts, length, parts)]
             columns = zip(*rows) if rows else ([], [], [])
             return pa.RecordBatch.from_arrays(
                 [pa.array(list(column), kind) for column, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary()))],
-                names=["part", "docs", "blocks"])
+                names=["part", "texts", "blocks"])
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+            for mark, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
                 if text not in texts:
                     held += len(text)
-                texts[text] = min(doc, texts.get(text, doc))
+                    texts[text] = mark
                 # A word and its space take about five bytes.
                 if held > 5 * piece_words:
                     yield flush()
@@ -106,22 +107,26 @@ def _packed_probes(length: int, parts: int, piece_words: int):
 
 
 def _hits(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """The blocks of one range of hashes that several pieces hold, with the document in each piece."""
-    docs = np.frombuffer(b"".join(table.column("docs").to_pylist()), np.int64)
+    """The blocks of one range of hashes that several texts hold, with each piece's text."""
+    marks = np.frombuffer(b"".join(table.column("texts").to_pylist()), np.int64)
     packed = np.frombuffer(b"".join(table.column("blocks").to_pylist()), np.uint64)
     keys = packed >> np.uint64(1)
     if key[0].as_py() >= 0:
         order = np.argsort(keys)
         edges = _groups(order, keys)
-        sizes = np.diff(edges)
-        is_block = np.logical_or.reduceat((packed[order] & np.uint64(1)).astype(bool), edges[:-1])
-        found = order[np.repeat((sizes > 1) & is_block, sizes)]
-        docs, keys = docs[found], keys[found]
-    return pa.table({"doc": docs, "block": keys.astype(np.int64)})
+        own, starts = marks[order], edges[:-1]
+        several = np.minimum.reduceat(own, starts) != np.maximum.reduceat(own, starts)
+        is_block = np.logical_or.reduceat((packed[order] & np.uint64(1)).astype(bool), starts)
+        found = order[np.repeat(several & is_block, np.diff(edges))]
+        marks, keys = marks[found], keys[found]
+    return pa.table({"text_mark": marks, "block": keys.astype(np.int64)})
 
 
 def _passages(length: int, passage: int):
-    """For batches (doc, mark, text, blocks): every passage that holds one of the blocks, hashed twice."""
+    """For batches (doc, mark, text, blocks): every passage that holds one of the blocks, hashed twice.
+
+    ``place`` packs the text's mark and the passage's first word.
+    """
 
     def windows(text: bytes, blocks: np.ndarray) -> tuple[np.ndarray, ...]:
         words, _ = word_hashes([text])
@@ -139,8 +144,8 @@ def _passages(length: int, passage: int):
         docs, marks = (np.repeat(np.array([row[i] for row in rows], np.int64), sizes) for i in (0, 1))
         starts, first, second = (np.concatenate([np.empty(0, np.int64), *[row[2][i] for row in rows]]) for i in range(3))
         return pa.RecordBatch.from_arrays(
-            [pa.array(docs), pa.array(marks), pa.array(starts.astype(np.int32)), pa.array(first), pa.array(second)],
-            names=["doc", "mark", "start", "first", "second"])
+            [pa.array(docs), pa.array(marks << 32 | starts), pa.array(first), pa.array(second)],
+            names=["doc", "place", "first", "second"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
@@ -164,7 +169,6 @@ def _without_repeats(passage: int):
     def judge(text: bytes, copy: bool | None, starts: list[int] | None) -> tuple[int, int, list[dict], bytes]:
         words = text.split()
         if copy and len(words) >= passage:
-            starts = [0, len(words) - passage]
             spans = [{"start": 0, "stop": len(words)}]
         else:
             spans = []
@@ -193,6 +197,11 @@ def _without_repeats(passage: int):
     return run
 
 
+def short_mark(text: str) -> Column:
+    """31 bits of a text's hash."""
+    return F.xxhash64(text).bitwiseAND(F.lit(0x7FFFFFFF)).alias("mark")
+
+
 def repeated_passages(
     spark: SparkSession, docs: DataFrame, passage: int = 50, id_column: str = "doc_id", text_column: str = "text",
     piece_words: int = PIECE_WORDS, range_words: int = RANGE_WORDS,
@@ -201,36 +210,39 @@ def repeated_passages(
 
     A row for each document with a repeat; ``starts`` are the first words of
     all repeated passages. A document whose whole text is a copy of an earlier
-    one has ``copy`` set instead. ``mark`` is a hash of the text, which tells
-    apart texts that share an id.
+    one has ``copy`` set instead. ``mark`` is ``short_mark`` of the text, which
+    tells apart texts that share an id.
     """
     length = (passage + 1) // 2
-    mark = F.xxhash64("text").alias("mark")
+    text_mark = F.xxhash64("text").alias("text_mark")
+    # A passage of so many words has at least as many characters and the spaces between them.
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text")).where(
-        "doc is not null and length(text) >= " + str(2 * passage - 1))
+        F.col("doc").isNotNull() & (F.length("text") >= 2 * passage - 1))
     texts = stored(spark, rows.select(
-        "doc", mark, F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("bytes")), "texts")
-    firsts = texts.groupBy("digest").agg(F.min("doc").alias("original"), F.count("*").alias("rows")).where("rows > 1")
-    copies = stored(
-        spark, texts.join(firsts, "digest").where("doc > original").select("doc", "mark").distinct(), "text-copies")
+        "doc", text_mark, F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("bytes")), "texts")
+    firsts = texts.groupBy("text_mark", "digest").agg(F.min("doc").alias("original"), F.count("*").alias("rows"))
+    copies = texts.join(firsts.where("rows > 1"), ["text_mark", "digest"]).where("doc > original")
 
     total = texts.agg(F.sum("bytes")).first()[0] or 0
     parts = max(1, total // (5 * range_words))
-    probes = rows.select("doc", "text").mapInArrow(_packed_probes(length, parts, piece_words), _PACKED)
-    hits = stored(spark, probes.groupBy("part").applyInArrow(_hits, "doc long, block long"), "block-hits")
-    blocks = stored(spark, hits.groupBy("doc").agg(F.collect_set("block").alias("blocks")), "shared-blocks")
-    # Only texts that are no copies themselves need a closer look.
-    suspects = (
-        rows.join(blocks, "doc").select("doc", mark, "text", "blocks")
-        .join(copies, ["doc", "mark"], "left_anti"))
-    windows = stored(spark, suspects.select("doc", "mark", "text", "blocks").mapInArrow(
-        _passages(length, passage), "doc long, mark long, start int, first long, second long"), "passages")
+    probes = rows.select(text_mark, "text").mapInArrow(_packed_probes(length, parts, piece_words), _PACKED)
+    hits = stored(spark, probes.groupBy("part").applyInArrow(_hits, "text_mark long, block long"), "block-hits")
+    blocks = hits.groupBy("text_mark").agg(F.collect_set("block").alias("blocks"))
+    suspects = stored(spark, blocks.join(firsts, "text_mark").select(
+        F.col("original").alias("doc"), "text_mark", "blocks"), "suspects")
+    windows = stored(
+        spark,
+        rows.withColumn("text_mark", text_mark).join(suspects, ["doc", "text_mark"])
+        .select("doc", short_mark("text"), "text", "blocks").mapInArrow(
+            _passages(length, passage), "doc long, place long, first long, second long"), "passages")
     earliest = windows.groupBy("first", "second").agg(F.min("doc").alias("original"), F.max("doc").alias("latest"))
     repeats = (
-        windows.join(earliest.where("latest > original"), ["first", "second"]).where("doc > original")
-        .groupBy("doc", "mark").agg(F.collect_set("start").alias("starts")))
+        windows.join(earliest.where("latest > original").drop("latest"), ["first", "second"]).where("doc > original")
+        .groupBy("doc", F.shiftright("place", 32).alias("mark")).agg(
+            F.collect_set(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("starts")))
+    whole = copies.select("doc", F.col("text_mark").bitwiseAND(F.lit(0x7FFFFFFF)).alias("mark")).distinct()
     return stored(spark, repeats.select("doc", "mark", F.lit(False).alias("copy"), "starts").unionByName(
-        copies.select("doc", "mark", F.lit(True).alias("copy"), F.lit(None).cast("array<int>").alias("starts"))), "repeats")
+        whole.select("doc", "mark", F.lit(True).alias("copy"), F.lit(None).cast("array<int>").alias("starts"))), "repeats")
 
 
 def remove_repeats(
@@ -248,7 +260,7 @@ def remove_repeats(
     """
     repeats = repeated_passages(spark, docs, passage, id_column, text_column, **options)
     rows = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text_column).alias("text"))
-    return rows.withColumn("mark", F.xxhash64("text")).join(repeats, ["doc", "mark"], "left").select(
+    return rows.withColumn("mark", short_mark("text")).join(repeats, ["doc", "mark"], "left").select(
         "doc", "text", "copy", "starts").mapInArrow(
         _without_repeats(passage),
         "doc long, n_words long, n_removed long, spans array<struct<start:int,stop:int>>, kept string",
