@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,26 +22,48 @@ from pyspark.sql.window import Window
 # How the byte-pair vocabulary splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
+# White space this long is encoded apart: matching it with the pattern takes memory for every character.
+LONG_SPACE = 1 << 16
 
-_encoders: dict[int, tiktoken.Encoding] = {}
+_counters: dict[int, Callable[[str], int]] = {}
 
 
-def _encoder(ranks: bytes) -> tiktoken.Encoding:
-    """The encoder for a rank file's content, built once in each worker."""
+def token_counter(ranks: bytes, long_space: int = LONG_SPACE) -> Callable[[str], int]:
+    """A function that counts a text's tokens, for a rank file's content."""
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    words, spaces = (
+        tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        for pattern in (SPLIT_PATTERN, r"\s+"))
+    # The vocabulary's white space does not include the four separator characters.
+    long_run = re.compile(r"[^\S\x1C-\x1F]{%d,}" % long_space)
+
+    def count(text: str) -> int:
+        total, at = 0, 0
+        for run in long_run.finditer(text) if len(text) >= long_space else ():
+            # The last space before a word belongs to the word.
+            stop = run.end() - (run.end() < len(text))
+            total += len(words(text[at : run.start()])) + len(spaces(text[run.start() : stop]))
+            at = stop
+        return total + len(words(text[at:]))
+
+    return count
+
+
+def _counter(ranks: bytes) -> Callable[[str], int]:
+    """The counter for a rank file's content, built once in each worker."""
     key = hash(ranks)
-    if key not in _encoders:
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        _encoders[key] = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
-    return _encoders[key]
+    if key not in _counters:
+        _counters[key] = token_counter(ranks)
+    return _counters[key]
 
 
 def encoded_lengths(docs: DataFrame, ranks: bytes, text_column: str = "text") -> DataFrame:
     """(n_tokens long), one row per document; NULL and empty texts have 0 tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks).encode_ordinary
+        count = _counter(ranks)
         for batch in batches:
-            lengths = np.fromiter((len(encode(t.as_py() or "")) for t in batch.column(0)), np.int64, batch.num_rows)
+            lengths = np.fromiter((count(text.as_py() or "") for text in batch.column(0)), np.int64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([pa.array(lengths)], names=["n_tokens"])
 
     return docs.select(text_column).mapInArrow(run, "n_tokens long")
