@@ -235,9 +235,13 @@ def repeated_passages(
         rows.withColumn("text_mark", text_mark).join(suspects, ["doc", "text_mark"])
         .select("doc", short_mark("text"), "text", "blocks").mapInArrow(
             _passages(length, passage), "doc long, place long, first long, second long"), "passages")
-    earliest = windows.groupBy("first", "second").agg(F.min("doc").alias("original"), F.max("doc").alias("latest"))
+    # Stored on its own, so that the join can split a passage that very many documents share.
+    earliest = stored(
+        spark,
+        windows.groupBy("first", "second").agg(F.min("doc").alias("original"), F.max("doc").alias("latest"))
+        .where("latest > original").drop("latest"), "repeated-passages")
     repeats = (
-        windows.join(earliest.where("latest > original").drop("latest"), ["first", "second"]).where("doc > original")
+        windows.join(earliest, ["first", "second"]).where("doc > original")
         .groupBy("doc", F.shiftright("place", 32).alias("mark")).agg(
             F.collect_set(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int")).alias("starts")))
     whole = copies.select("doc", F.col("text_mark").bitwiseAND(F.lit(0x7FFFFFFF)).alias("mark")).distinct()
