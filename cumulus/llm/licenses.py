@@ -1,8 +1,11 @@
 """Find licence notices in texts and say how much of each notice is there.
 
-Every text that holds enough of a notice has one of its anchor words. Where one
-stands with enough of the notice's other words around it, a sequence alignment
-within a narrow band reports how many of them match in order and where they are.
+An inverted index holds winnowed fingerprints of all notices: of the word runs
+in each window, the one with the smallest hash. Run and window are so short for
+each notice that every text that holds enough of it has one of its fingerprints.
+Where one stands with enough of the notice's other words around it, a sequence
+alignment within a narrow band reports how many of them match in order and where
+they are.
 """
 
 from __future__ import annotations
@@ -68,6 +71,29 @@ def _creative_commons() -> dict[str, Wordings]:
     return found
 
 
+def _gnu_texts() -> dict[str, Wordings]:
+    """How the GNU licences themselves begin."""
+    return {
+        f"{name} text": (
+            f"{{GNU {title}}} Version {{{version}}}, {date} Copyright (C) Free Software Foundation, Inc. Everyone is permitted "
+            "to copy and distribute verbatim copies of this license document, but changing it is not allowed.")
+        for name, title, version, date in (
+            ("GPL-2.0", "GENERAL PUBLIC LICENSE", "2", "June 1991"),
+            ("GPL-3.0", "GENERAL PUBLIC LICENSE", "3", "29 June 2007"),
+            ("LGPL-2.1", "LESSER GENERAL PUBLIC LICENSE", "2.1", "February 1999"),
+            ("LGPL-3.0", "LESSER GENERAL PUBLIC LICENSE", "3", "29 June 2007"),
+            ("AGPL-3.0", "AFFERO GENERAL PUBLIC LICENSE", "3", "19 November 2007"),
+        )}
+
+
+def _identifiers() -> dict[str, Wordings]:
+    """The line that names a file's licence by its identifier."""
+    names = (
+        "Apache-2.0 MIT BSD-2-Clause BSD-3-Clause ISC GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 AGPL-3.0 MPL-2.0 EPL-2.0 EUPL-1.2 "
+        "BSL-1.0 Zlib Unlicense CC0-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC-BY-NC-4.0").split()
+    return {f"{name} identifier": f"{{SPDX-License-Identifier: {name}}}" for name in names}
+
+
 # Public licence notices as they commonly appear in files and pages, in one or several wordings. Words in
 # braces name the licence: a text without them, or with others between them, holds another notice. A name
 # without a version stands for notices that give none, or one that is not listed.
@@ -82,6 +108,9 @@ NOTICES: dict[str, Wordings] = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     **_gnu_licenses(),
+    "MIT disclaimer": (
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT"),
     "BSD": "Released under the {BSD} License.",
     "BSD-2-Clause": ("Released under the {BSD 2-Clause} License", "Released under the {2-Clause BSD} License",
                      "Released under the {Simplified BSD} License"),
@@ -104,14 +133,34 @@ NOTICES: dict[str, Wordings] = {
     "BSL-1.0": "Licensed under the {Boost Software License}, version {1.0}",
     "Zlib": "Released under the {zlib} License.",
     "Unlicense": ("Released under the {Unlicense}",
-                  "This is free and unencumbered software released into the public domain"),
+                  "This is free and {unencumbered} software released into the public domain"),
     "CC0-1.0": ("Licensed under {CC0}", "Licensed under {CC0 1.0}", "Licensed under {Creative Commons Zero}"),
     **_creative_commons(),
+    "Apache-2.0 text": (
+        "{Apache} License Version {2.0}, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+        "REPRODUCTION, AND DISTRIBUTION"),
+    **_gnu_texts(),
+    **_identifiers(),
 }
 
 # A version such as 2.0 or v3 is one word.
 WORD = re.compile(r"v?\d+(?:\.\d+)*(?![^\W_])|[^\W_]+")
 BAND = 8
+# Words in a fingerprint, if the notice allows as many.
+RUN = 2
+
+
+def winnowed(words: np.ndarray, first: int, last: int, stretch: int, base: int) -> dict[int, tuple[int, int]]:
+    """Fingerprints of the words from ``first`` to before ``last``: (run length, value) by position.
+
+    Every ``stretch`` words in a row hold one of them.
+    """
+    run = min(RUN, stretch)
+    values = [int(words[at]) if run == 1 else int(words[at]) * base + int(words[at + 1]) for at in range(first, last - run + 1)]
+    hashes = [value * 0x9E3779B1 % (1 << 32) for value in values]
+    window = stretch - run + 1
+    chosen = {min(range(at, at + window), key=hashes.__getitem__) for at in range(len(values) - window + 1)}
+    return {first + at: (run, values[at]) for at in chosen}
 
 
 @dataclass(frozen=True)
@@ -129,35 +178,61 @@ class Notice:
         """How many words may be missing."""
         return sum(matches / len(self.words) >= coverage for matches in range(len(self.words)))
 
+    def accepts(self, match: Match, coverage: float) -> bool:
+        """Whether enough of the notice is there; without a name in it, foreign words count like missing ones."""
+        foreign = match.coverage * len(self.words) - match.fit
+        return match.coverage >= coverage and (any(self.needed) or foreign <= self.spare(coverage) + 1e-9)
+
     def possible(self, near: Set[int], coverage: float) -> bool:
-        """False if the words near an anchor can't reach the coverage in any order."""
+        """False if the words near a fingerprint can't reach the coverage in any order."""
         return self.name_words <= near and len(self.distinct - near) <= self.spare(coverage)
 
 
 class NoticeIndex:
-    """Notices as word numbers, and the places of their anchors.
-
-    Anchors are words of which every text that reaches the coverage has one: a
-    word of the licence's name, or else one word more than may be missing.
-    Long words are taken first, since fewer texts have them.
-    """
+    """Notices as word numbers, and the places of their fingerprints."""
 
     def __init__(self, notices: Mapping[str, Wordings], coverage: float = 0.8):
         self.vocabulary: dict[str, int] = {}
         self.coverage = coverage
-        self.places: dict[int, list[tuple[Notice, int]]] = defaultdict(list)
-        for name, texts in notices.items():
-            for text in (texts,) if isinstance(texts, str) else texts:
-                notice = self._read(name, text)
-                for at in self._anchors(notice, WORD.findall(text.lower())):
-                    self.places[int(notice.words[at])].append((notice, at))
-        self.anchors = np.zeros(len(self.vocabulary) + 1, bool)
-        self.anchors[list(self.places)] = True
-
-    def _anchors(self, notice: Notice, words: list[str]) -> list[int]:
-        longest = sorted(range(len(words)), key=lambda at: (words[at][0].isdigit(), -len(words[at])))
-        named = [at for at in longest if notice.needed[at]]
-        return named[:1] or longest[: notice.spare(self.coverage) + 1]
+        self.notices = [
+            self._read(name, text) for name, texts in notices.items() for text in ((texts,) if isinstance(texts, str) else texts)]
+        self.base = len(self.vocabulary) + 1
+        places: dict[tuple[int, int], list[tuple[Notice, int]]] = defaultdict(list)
+        for notice in self.notices:
+            for at, fingerprint in winnowed(notice.words, *self._intact(notice), self.base).items():
+                places[fingerprint].append((notice, at))
+        self.places = dict(places)
+        self.known = {run: np.sort([value for length, value in places if length == run]) for run in {run for run, _ in places}}
+
+    def _intact(self, notice: Notice) -> tuple[int, int, int]:
+        """The part of a notice in which a text that reaches the coverage has so many words in a row unchanged.
+
+        That is the longest part of the licence's name. A notice without one may
+        miss some words and have as many foreign ones, which cut the others
+        into so many runs; the longest is no shorter than their average.
+        """
+        parts, start = [], None
+        for at, (must, more) in enumerate(zip(notice.needed, notice.joined)):
+            start = at if must and start is None else start
+            if must and not more:
+                parts.append((start, at + 1))
+                start = None
+        if parts:
+            first, last = max(parts, key=lambda part: part[1] - part[0])
+            return first, last, last - first
+        spare = notice.spare(self.coverage)
+        return 0, len(notice.words), -(-(len(notice.words) - spare) // (2 * spare + 1))
+
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[Notice, int]]:
+        """Notices with a fingerprint among the words, and where each would begin."""
+        seen = set()
+        for run, known in self.known.items():
+            values = words if run == 1 else words[:-1] * self.base + words[1:]
+            for position in np.flatnonzero(known[np.searchsorted(known[:-1], values)] == values).tolist():
+                for notice, place in self.places[run, int(values[position])]:
+                    if (id(notice), position - place) not in seen:
+                        seen.add((id(notice), position - place))
+                        yield notice, position - place
 
     def _read(self, name: str, text: str) -> Notice:
         words, needed, joined = [], [], []
@@ -242,13 +317,13 @@ def find_notices(text: str | None, index: NoticeIndex, coverage: float) -> list[
     """
     words = np.array(list(map(index.vocabulary.get, WORD.findall((text or "").lower()), _zeros())), np.int64)
     matches = []
-    for position in np.flatnonzero(index.anchors[words]).tolist():
-        for notice, place in index.places[int(words[position])]:
-            shift = position - place
-            near = words[max(0, shift - BAND) : shift + len(notice.words) + BAND]
-            if notice.possible(set(near.tolist()), coverage):
-                matches.append(align(notice, words, shift))
-    found = best_matches((match for match in matches if match and match.coverage >= coverage), len(words))
+    for notice, shift in index.candidates(words):
+        near = words[max(0, shift - BAND) : shift + len(notice.words) + BAND]
+        if notice.possible(set(near.tolist()), coverage):
+            match = align(notice, words, shift)
+            if match and notice.accepts(match, coverage):
+                matches.append(match)
+    found = best_matches(matches, len(words))
     if not found:
         return []
     spans = [match.span() for match in WORD.finditer((text or "").lower())]
@@ -266,8 +341,9 @@ def license_notices(
 ) -> DataFrame:
     """Every licence notice in every text: (id, notice, coverage double, start long, end long, matched string).
 
-    ``coverage`` is the share of the notice's words found in order, ``start`` and
-    ``end`` are character offsets in the text. A text with several notices gives
+    ``coverage`` is the share of the notice's words found in order. In a notice
+    that doesn't name its licence, no more foreign words may stand between them
+    than words may be missing. ``start`` and ``end`` are character offsets in the text. A text with several notices gives
     several rows, one without any gives none, as do NULL and empty texts.
     Repeated rows are reported each time. The notices are a parameter of fixed,
     small size and travel with the tasks.

@@ -55,13 +55,15 @@ def place(groups: np.ndarray, loads: np.ndarray, shards: int) -> np.ndarray:
 
 def assign_shards(
     spark: SparkSession, docs: DataFrame, shards: int = 24, bundles_per_shard: int = 256,
-    row_overhead: int = 8, id_column: str = "doc_id", text_column: str = "text",
+    row_overhead: int = 8, id_column: str = "doc_id", text_column: str = "text", spread_copies: bool = False,
 ) -> DataFrame:
     """The shard and the place in it of every row: (id, size, text_crc32, shard, slot).
 
     ``size`` is the text's UTF-8 bytes plus ``row_overhead``; a NULL text has no
     bytes. Slots run from 0 without gaps in each shard. Repeated rows each get
-    a slot. The driver sees one row per bundle and per piece of a large group:
+    a slot. With ``spread_copies``, rows that repeat a document are groups of
+    their own, so that the copies of a mixed corpus fall apart by chance, and
+    slots follow a hash instead of the ids. The driver sees one row per bundle and per piece of a large group:
     at most ``bundles_per_shard * shards`` bundles and about three times as many
     pieces, whatever the number of documents.
     """
@@ -72,6 +74,9 @@ def assign_shards(
         (F.octet_length(text) + F.lit(row_overhead)).cast("long").alias("size"),
         F.size(whitespace_words(F.col(text_column))).cast("long").alias("tokens"),
     ), "shard-rows")
+    if spread_copies:
+        copy = F.row_number().over(Window.partitionBy(id_column, "text_hash").orderBy("size"))
+        rows = stored(spark, rows.withColumn("text_hash", F.xxhash64(id_column, "text_hash", copy)), "spread-rows")
     sums = [F.sum("size").alias("bytes"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
     whole = rows.agg(*sums).first()
 
@@ -80,7 +85,7 @@ def assign_shards(
     large = stored(spark, rows.groupBy("text_hash").agg(*sums).select("text_hash", pieces.cast("int").alias("pieces"))
                    .where("pieces > 4"), "large-groups")
     items = rows.join(large, "text_hash", "left").select(
-        id_column, "size", "tokens", "text_crc32",
+        id_column, "size", "tokens", "text_crc32", (F.col("text_hash") if spread_copies else F.col(id_column)).alias("place_order"),
         F.coalesce("pieces", F.lit(0)).alias("pieces"),
         F.when(F.col("pieces").isNull(), F.pmod("text_hash", F.lit(bundles))).otherwise(F.col("text_hash")).alias("item"),
         F.coalesce(F.pmod(F.xxhash64(id_column), F.col("pieces")), F.lit(0)).alias("piece"))
@@ -96,7 +101,7 @@ def assign_shards(
         placements.append((row["pieces"], row["item"], row["piece"], shard, filled[shard]))
         filled[shard] += row["rows"]
     where = spark.createDataFrame(placements, "pieces int, item long, piece long, shard int, first_slot long")
-    order = Window.partitionBy(*key, "shard", "first_slot").orderBy(id_column, "text_crc32")
+    order = Window.partitionBy(*key, "shard", "first_slot").orderBy("place_order", "text_crc32")
     return items.join(F.broadcast(where), key).select(
         id_column, "size", "text_crc32", "shard",
         (F.col("first_slot") + F.row_number().over(order) - 1).alias("slot"))

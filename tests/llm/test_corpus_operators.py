@@ -236,6 +236,28 @@ def test_shards_hold_every_row_once(spark, docs, empty):
     assert sharding.assign_shards(spark, empty).count() == 0
 
 
+def test_pipeline_keeps_copies_apart_and_sources_mixed(spark, tmp_path):
+    import corpus_pipeline
+
+    # Sources of 600 and 1200 different texts, of which the second has to be repeated to reach its weight.
+    texts = [(i, " ".join(prose(j, 1) + str(i * j % 997) for j in range(i, i + 60)), "en", "a" if i % 3 else "b", 1) for i in range(1800)]
+    spark.createDataFrame(texts, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+        str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, "no such passage anywhere")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    placed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    where = defaultdict(list)
+    for row in placed:
+        where[row["doc_id"]].append((row["shard"], row["slot"]))
+    pairs = [(a, b) for places in where.values() for i, a in enumerate(places) for b in places[:i]]
+    assert len(pairs) > 100
+    assert sum(a[0] == b[0] for a, b in pairs) < 0.12 * len(pairs)
+    assert sum(a[0] == b[0] and abs(a[1] - b[1]) == 1 for a, b in pairs) < 0.02 * len(pairs)
+    shares = defaultdict(list)
+    for row in placed:
+        shares[row["shard"]].append(row["doc_id"] % 3 == 0)
+    assert len(shares) == 24 and all(0.4 < np.mean(share) < 0.9 for share in shares.values())
+
+
 def test_placing_balances_all_loads():
     rng = np.random.default_rng(3)
     loads = rng.lognormal(0, 1, (4000, 3))
@@ -272,6 +294,20 @@ def test_token_histogram(spark, docs, tmp_path):
         assert row["docs_beyond"] == sum(n > row["n_tokens"] for n in lengths)
 
 
+def test_long_white_space_does_not_change_counts():
+    import base64
+
+    ranks = [bytes([i]) for i in range(256)] + [b"  ", b"    ", b" a", b"\n\n", b" \n"]
+    file = b"\n".join(base64.b64encode(token) + b" %d" % i for i, token in enumerate(ranks))
+    plain, careful = token_counts.token_counter(file), token_counts.token_counter(file, long_space=3)
+    rng = random.Random(9)
+    for _ in range(500):
+        text = "".join(rng.choice(("a", "b1", " ", "  ", "     ", "\n", "\n\n", "\t", "\x1c", "\u2003", "!")) for _ in range(rng.randrange(30)))
+        assert careful(text) == plain(text)
+    # All but the last space make groups of four, with one of two and a single one left over.
+    assert plain("a" + " " * 2_000_000 + "a") == 1 + 499_999 + 1 + 1 + 1
+
+
 def test_license_notices(spark, docs, empty):
     notice = licenses.NOTICES["MIT header"]
     changed = notice.replace("free of charge", "free of any charge").replace("obtaining", "getting")
@@ -294,6 +330,14 @@ def test_license_notices(spark, docs, empty):
     ("Licensed under CC BY-NC 9.0", ["CC-BY-NC"]),
     ("Licensed under the Mozilla Public License, version 2.0", ["MPL-2.0"]),
     ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", ["Apache-2.0", "MIT"]),
+    ("# SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause identifier"]),
+    ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation, Inc. "
+     "<https://fsf.org/>\n Everyone is permitted to copy and distribute verbatim copies of this license document, but "
+     "changing it is not allowed.", ["GPL-3.0 text"]),
+    ("Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS FOR USE, "
+     "REPRODUCTION, AND DISTRIBUTION", ["Apache-2.0 text"]),
+    ("THE SOFTWARE IS PROVIDED 'AS IS', WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+     "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.", ["MIT disclaimer"]),
 ])
 def test_licenses_get_their_own_name(text, names):
     index = licenses.NoticeIndex(licenses.NOTICES)
@@ -314,6 +358,25 @@ def test_no_notice_that_reaches_the_coverage_is_missed():
             assert [found[0] for found in licenses.find_notices(" ".join(changed), index, 0.8)] == [name]
 
 
+def test_fingerprints_miss_no_match_of_a_plain_alignment():
+    chosen = {name: licenses.NOTICES[name] for name in ("MIT", "MIT header", "BSD header", "GPL-3.0", "Unlicense", "MIT disclaimer", "Zlib")}
+    index = licenses.NoticeIndex(chosen)
+    rng = random.Random(6)
+    for _ in range(60):
+        wording = rng.choice(list(chosen.values()))
+        words = licenses.WORD.findall((wording if isinstance(wording, str) else rng.choice(wording)).lower())
+        for _ in range(rng.randrange(len(words) // 4 + 1)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randrange(2)] = rng.choice(([], ["pebble"], ["the"]))
+        text = " ".join(["some", "licence", "the", *words, "and", "mit"])
+        numbers = np.array([index.vocabulary.get(word, 0) for word in text.split()])
+        everywhere = [
+            match for notice in index.notices for shift in range(-8, len(numbers))
+            if (match := licenses.align(notice, numbers, shift)) and notice.accepts(match, 0.8)]
+        expected = {(match.name, match.coverage) for match in licenses.best_matches(everywhere, len(numbers))}
+        assert {found[:2] for found in licenses.find_notices(text, index, 0.8)} == expected
+
+
 # Invented labels: "zorgish" stands for an insult, capitals and symbols for bad text.
 def labelled(spark):
     texts = [(i, prose(i, 60) + (" zorgish" if i % 3 == 0 else "") + prose(i + 900, 20)) for i in range(400)]
