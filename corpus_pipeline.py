@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's shard and slot in it."""
-    return sharding.assign_shards(spark, docs).select("doc_id", "size", "text_crc32", "shard", "slot")
+    """Each document's shard and slot in it; the copies that the mix drew fall apart by chance."""
+    return sharding.assign_shards(spark, docs, spread_copies=True).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 STAGES = [
