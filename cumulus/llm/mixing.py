@@ -1,13 +1,15 @@
 """Mix the sources of a corpus to target weights.
 
-Each source gets a target in words. It is met by whole passes over the source,
-then by randomly chosen cells of documents, and by the documents of one further
-cell that fit in what is missing. If long documents leave a gap there, shorter
-ones from the whole source fill it. The copies drawn from a source form
-blocks, and a splitting tree deals the exact block quotas among the output
+Each source gets a target in words and a quota of blocks in proportion to it. A
+hash puts the source's documents in random order, pass after pass, and the
+quota's blocks cut this sequence evenly up to where the target is reached: what
+lies in them is in the mix. A splitting tree deals the blocks among the output
 shards: at each node a random draw without replacement sends the due number of
 blocks to the left half, so the counts per source follow the multivariate
 hypergeometric law and no block lands twice.
+
+Where the sequence is cut, a long document may leave a gap. Shorter ones that
+come later in the sequence fill it, as part of the last block.
 """
 
 from __future__ import annotations
@@ -76,134 +78,115 @@ def split_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
 class MixPlan:
     """What decides how often a document is drawn and where its copies go. All tables are small."""
 
-    sources: DataFrame  # one row per source: sizes, target, whole passes, cells and blocks
-    edges: DataFrame  # per source the cell that is taken in part
-    fitting: DataFrame  # the ids taken from that cell or to fill the gap it leaves, and how often
+    sources: DataFrame  # one row per source: sizes, target, whole passes, blocks and where the last pass is cut
+    fitting: DataFrame  # the ids that fill the gap at the end of a target
     blocks: DataFrame  # per source the shards of its blocks, in order
     seed: int
 
 
-def _placed(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Rows (id, source, ...) with their source's plan and their cell in it."""
-    return rows.join(
-        sources.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))
-    ).withColumn("cell", F.pmod(F.xxhash64(F.lit(seed), "id"), "cells"))
+def _rank(seed: int) -> Column:
+    """A document's place in its source's random order, from 0 to below 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / F.lit(float(1 << 53))
 
 
-def _fitting(spark: SparkSession, placed: DataFrame, edges: DataFrame, most_passes: int) -> DataFrame:
-    """The documents that fill the end of each target: (fit_source, fit_id, fit_copies).
+def _until(rows: DataFrame, room: str) -> DataFrame:
+    """Where to cut rows (named, rank, size, room, count) in order of rank so that the sizes before fit in the room.
 
-    First come those of the edge cell that fit, largest first. The gap that they
-    leave is filled with documents no larger than it: from the later cells, then
-    with further copies, up to ``most_passes`` in all. Whole packs are taken, the
-    documents of one cell with sizes of the same power of two, and last single
-    documents of the pack with the smallest ones. So what is still missing is
-    less than twice the smallest document that could be added.
+    Gives (named, cut, left): the first rank beyond it and the room that is
+    left. The order is cut into as many cells as each of them has rows, so
+    neither the cells of a source nor the rows of the cell where it ends are many.
     """
-    ends = stored(
-        spark,
-        placed.join(edges, F.col("named").eqNullSafe(F.col("edge")) & (F.col("cell") == F.col("edge_cell")))
-        .groupBy("named", "id").agg(F.sum("size").alias("size"), F.first("room").alias("room"), F.first("cell").alias("cell"))
-        .groupBy("named").agg(
-            _that_fit(F.collect_list(F.struct("size", "id")), F.first("room")).alias("fit"), F.first("cell").alias("edge_cell"))
-        .select(F.col("named").alias("edge"), "edge_cell", "fit.ids", F.col("fit.room").alias("gap")), "mix-ends")
-
-    used = F.col("passes") + (F.col("cell") <= F.col("edge_cell")).cast("int")
-    small = stored(
-        spark,
-        placed.join(ends.drop("ids"), F.col("named").eqNullSafe(F.col("edge")))
-        .groupBy("named", "id").agg(
-            F.sum("size").alias("size"), F.first("cell").alias("cell"), F.first("gap").alias("gap"), F.first(used).alias("used"))
-        .where("size > 0 and size <= gap")
-        .withColumn("turn", F.explode(F.transform(positions(most_passes - F.col("used")), lambda i: i + F.col("used"))))
-        .select("named", "id", "size", "gap", F.struct(
-            F.floor(F.log2("size")).cast("int").alias("scale"), "turn", "cell").alias("pack")), "mix-small")
-    packs = (
-        small.groupBy("named", "pack").agg(F.sum("size").alias("total"), F.first("gap").alias("gap"))
-        .groupBy("named").agg(_whole_packs(
-            F.collect_list(F.struct("pack.turn", (-F.col("total")).alias("less"), "pack")), F.first("gap")).alias("fill")))
-    chosen = stored(
-        spark,
-        packs.select(F.col("named").alias("filled"), F.col("fill.room").alias("room"), F.explode(F.concat(
-            F.transform("fill.taken", lambda pack: F.struct(pack.alias("chosen"), F.lit(True).alias("whole"))),
-            F.transform(F.array_compact(F.array("fill.smallest")),
-                        lambda pack: F.struct(pack.alias("chosen"), F.lit(False).alias("whole"))))).alias("part"))
-        .select("filled", "room", "part.*"), "mix-packs")
-    picked = small.join(chosen, F.col("named").eqNullSafe(F.col("filled")) & (F.col("pack") == F.col("chosen")))
-    single = picked.where("not whole").groupBy("named").agg(
-        _that_fit(F.collect_list(F.struct("size", "id")), F.first("room")).alias("fit"))
-    return (
-        ends.select(F.col("edge").alias("fit_source"), F.explode("ids").alias("fit_id"))
-        .unionAll(picked.where("whole").select("named", "id"))
-        .unionAll(single.select("named", F.explode("fit.ids")))
-        .groupBy("fit_source", "fit_id").agg(F.count("*").cast("int").alias("fit_copies")))
-
-
-def _whole_packs(packs: Column, room: Column) -> Column:
-    """Packs (turn, minus their size, pack) taken whole, earlier turns and larger packs first, as long as they fit.
-
-    Gives the room left, the packs taken, and of the others the one with the smallest documents.
+    cells = rows.withColumn("cell", F.floor(F.col("rank") * F.ceil(F.sqrt("count"))))
+    sums = cells.groupBy("named", "cell").agg(F.sum("size").alias("cell_size"), F.first(room).alias("room"))
+    upto = F.sum("cell_size").over(Window.partitionBy("named").orderBy("cell"))
+    ends = (
+        sums.withColumn("upto", upto).where("upto > room").groupBy("named")
+        .agg(F.min(F.struct("cell", (F.col("room") - F.col("upto") + F.col("cell_size")).alias("room"))).alias("end"))
+        .select(F.col("named").alias("ending"), F.col("end.cell").alias("end_cell"), F.col("end.room").alias("cell_room")))
+    inside = cells.join(ends, F.col("named").eqNullSafe(F.col("ending")) & (F.col("cell") == F.col("end_cell")))
+    # Rows of one rank share an id and are taken or left together.
+    upto = F.sum("size").over(Window.partitionBy("named").orderBy("rank").rangeBetween(Window.unboundedPreceding, 0))
+    beyond = F.when(F.col("upto") > F.col("cell_room"), F.col("rank"))
+    before = F.when(F.col("upto") <= F.col("cell_room"), F.col("upto"))
+    return inside.withColumn("upto", upto).groupBy("named").agg(
+        F.min(beyond).alias("cut"), (F.first("cell_room") - F.coalesce(F.max(before), F.lit(0))).alias("left"))
+
+
+def _fitting(spark: SparkSession, placed: DataFrame, most_passes: int, attempts: int = 6) -> DataFrame:
+    """The documents that fill the gap before each cut: (fit_source, fit_id, fit_copies).
+
+    Candidates are the next copies in the sequence that are no larger than the
+    gap, as many as would fill it several times over, so their number depends on
+    the gap and not on the source. Of these, the largest that fit are taken
+    first. Each attempt fills what the one before left open.
     """
-    pack = "struct<scale:int,turn:int,cell:bigint>"
-    start = F.struct(
-        room.cast("double").alias("room"), F.array().cast(f"array<{pack}>").alias("taken"),
-        F.lit(None).cast(pack).alias("smallest"))
-
-    def add(state: Column, item: Column) -> Column:
-        fits = -item["less"] <= state["room"]
-        return F.struct(
-            F.when(fits, state["room"] + item["less"]).otherwise(state["room"]).alias("room"),
-            F.when(fits, F.concat(state["taken"], F.array(item["pack"]))).otherwise(state["taken"]).alias("taken"),
-            F.when(fits, state["smallest"]).otherwise(F.least(state["smallest"], item["pack"])).alias("smallest"))
-
-    return F.aggregate(F.sort_array(packs), start, add)
+    used = F.col("passes") + (F.col("rank") < F.col("cut")).cast("int")
+    whole = (
+        placed.where((F.col("size") > 0) & (F.col("size") <= F.col("left")))
+        .select("*", F.explode(F.transform(positions(F.lit(most_passes) - used), lambda i: i + used)).alias("turn"))
+        .groupBy("named", "id", "turn").agg(
+            F.sum("size").alias("size"), F.first("left").alias("left"), F.first("count").alias("count"),
+            F.first((F.col("turn") + F.col("rank")) / most_passes).alias("rank"))
+        .where("size <= left").withColumn("several", F.col("left") * 4))
+    candidates = stored(spark, whole, "mix-candidates")
+    ends = _until(candidates, "several").select(F.col("named").alias("ending"), "cut")
+    pool = candidates.join(ends, F.col("named").eqNullSafe(F.col("ending")), "left").where("cut is null or rank < cut")
+
+    source = Window.partitionBy("named")
+    largest = source.orderBy(F.col("size").desc(), "rank", "id").rowsBetween(Window.unboundedPreceding, 0)
+    pool = pool.select("named", "id", "size", "rank", "left", F.lit(False).alias("taken"))
+    for _ in range(attempts):
+        pool = pool.withColumn("open", F.col("left") - F.sum(F.when(F.col("taken"), F.col("size")).otherwise(0)).over(source))
+        fits = ~F.col("taken") & (F.col("size") <= F.col("open"))
+        pool = pool.withColumn("upto", F.sum(F.when(fits, F.col("size")).otherwise(0)).over(largest)).withColumn(
+            "taken", F.col("taken") | (fits & (F.col("upto") <= F.col("open"))))
+    return pool.where("taken").groupBy(F.col("named").alias("fit_source"), F.col("id").alias("fit_id")).agg(
+        F.count("*").cast("int").alias("fit_copies"))
 
 
 def plan_mix(
     spark: SparkSession, docs: DataFrame, weights: DataFrame | None = None, shards: int = 24,
-    most_passes: int = 3, blocks_per_shard: int = 64, cell_rows: int = 1000, seed: int = 17,
+    most_passes: int = 3, blocks_per_shard: int = 64, seed: int = 17,
     id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
 ) -> tuple[MixPlan, DataFrame]:
     """Decide the mix: the plan, and a table (id, source, size) of all documents.
 
     ``weights`` is a table (source, weight > 0); without it the weights are 1, 2
     and 3 in turn. Sizes count words between white space; a NULL text has none,
-    NULL is a source like any other. Rows that repeat an id are taken or left
-    together. Everything follows from ids and the seed, so reruns agree. The
-    tables of the plan have a row per source, per block (``shards`` times
-    ``blocks_per_shard``) or per document taken to fill the end of a target.
+    NULL is a source like any other. Ids may be of any type. Rows that repeat
+    an id are taken or left together. Everything follows from ids and the seed,
+    so reruns agree. The tables of the plan have a row per source, per block
+    (``shards`` times ``blocks_per_shard``) or per document that fills the end of a target.
     """
     sizes = stored(spark, docs.select(
         F.col(id_column).alias("id"), F.col(source_column).alias("source"),
         F.size(whitespace_words(F.col(text_column))).cast("long").alias("size")), "mix-sizes")
     totals = stored(spark, sizes.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count("*").alias("source_rows")), "mix-sources")
+        F.sum("size").alias("source_size"), F.count("*").alias("count")), "mix-sources")
     chosen = cyclic_weights(totals) if weights is None else weights
     weighed = totals.join(
         chosen.withColumnRenamed("source", "named"), F.col("source").eqNullSafe(F.col("named"))).drop("named")
     passes = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     share = F.coalesce(F.try_divide("target", F.sum("target").over(Window.partitionBy())), F.lit(0.0))
-    sources = stored(spark, source_targets(weighed, most_passes).select(
-        "source", "source_size", "target", passes.alias("passes"),
+    quotas = stored(spark, source_targets(weighed, most_passes).select(
+        F.col("source").alias("named"), "source_size", "count", "target", passes.alias("passes"),
         (F.col("target") - F.col("source_size") * passes).alias("rest"),
-        F.ceil(F.col("source_rows") / cell_rows).alias("cells"),
-        F.greatest(F.lit(1), F.round(share * shards * blocks_per_shard)).cast("int").alias("blocks")), "mix-plan")
-
-    placed = _placed(sizes, sources, seed)
-    cells = placed.groupBy("named", "cell").agg(F.sum("size").alias("cell_size"), F.first("rest").alias("rest"))
-    upto = F.sum("cell_size").over(Window.partitionBy("named").orderBy("cell"))
-    room = F.col("rest") - F.col("upto") + F.col("cell_size")
-    edges = stored(
-        spark,
-        cells.withColumn("upto", upto).where("upto > rest").groupBy("named")
-        .agg(F.min(F.struct("cell", room.alias("room"))).alias("first"))
-        .select(F.col("named").alias("edge"), F.col("first.cell").alias("edge_cell"), "first.room"), "mix-edges")
-    fitting = _fitting(spark, placed, edges, most_passes)
+        F.greatest(F.lit(1), F.round(share * shards * blocks_per_shard)).cast("int").alias("blocks")), "mix-quotas")
+
+    placed = sizes.join(quotas, F.col("source").eqNullSafe(F.col("named"))).select(
+        "named", "id", "size", "count", "passes", "rest", _rank(seed).alias("rank"))
+    cuts = stored(spark, _until(placed, "rest").withColumnRenamed("named", "cut_source"), "mix-cuts")
+    fitting = _fitting(spark, placed.join(cuts, F.col("named").eqNullSafe(F.col("cut_source"))), most_passes)
+    sources = quotas.join(cuts, F.col("named").eqNullSafe(F.col("cut_source")), "left").select(
+        F.col("named").alias("source"), "source_size", "target", "passes", "blocks",
+        # After the last pass allowed nothing is taken, not even documents without words.
+        F.when(F.col("passes") >= most_passes, F.lit(0.0)).otherwise(F.coalesce("cut", F.lit(1.0))).alias("cut"))
     blocks = (
-        split_blocks(sources.select("source", "blocks"), shards, seed).groupBy("source")
+        split_blocks(quotas.select(F.col("named").alias("source"), "blocks"), shards, seed).groupBy("source")
         .agg(F.sort_array(F.collect_list(F.struct("block", "shard")))["shard"].alias("block_shards"))
         .withColumnRenamed("source", "block_source"))
-    return MixPlan(sources, edges, stored(spark, fitting, "mix-fitting"), stored(spark, blocks, "mix-blocks"), seed), sizes
+    return MixPlan(
+        stored(spark, sources, "mix-plan"), stored(spark, fitting, "mix-fitting"), stored(spark, blocks, "mix-blocks"), seed), sizes
 
 
 def deal_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
@@ -214,23 +197,24 @@ def deal_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
     the mix leaves out. The rows meet only the plan's small tables, so wide rows
     need no shuffle here.
     """
-    partly = F.col("edge_cell").isNull() | (F.col("cell") < F.col("edge_cell"))
-    copies = F.col("passes") + partly.cast("int") + F.coalesce("fit_copies", F.lit(0))
-    numbers = positions(F.col("copies"))
+    sources = plan.sources.select(F.col("source").alias("named"), "passes", "blocks", "cut")
+    copies = F.col("passes") + (F.col("rank") < F.col("cut")).cast("int") + F.coalesce("fit_copies", F.lit(0))
 
     def block(copy: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(plan.seed), copy, "id"), "blocks").cast("int")
+        """The block that holds this copy's place in the sequence; what fills the end belongs to the last one."""
+        place = F.try_divide(copy + F.col("rank"), F.col("passes") + F.col("cut"))
+        return F.least(F.floor(place * F.col("blocks")), F.col("blocks") - 1).cast("int")
 
     return (
-        _placed(rows, plan.sources.select("source", "passes", "cells", "blocks"), plan.seed)
-        .join(plan.edges.drop("room"), F.col("named").eqNullSafe(F.col("edge")), "left")
-        .join(plan.fitting, F.col("source").eqNullSafe(F.col("fit_source")) & F.col("id").eqNullSafe(F.col("fit_id")), "left")
+        rows.withColumn("rank", _rank(plan.seed))
+        .join(sources, F.col("source").eqNullSafe(F.col("named")))
+        .join(plan.fitting, F.col("source").eqNullSafe(F.col("fit_source")) & (F.col("id") == F.col("fit_id")), "left")
         .join(plan.blocks, F.col("source").eqNullSafe(F.col("block_source")), "left")
         .withColumn("copies", copies)
         .select(
             *rows.columns, "copies",
-            F.transform(numbers, lambda copy: F.get("block_shards", block(copy))).alias("mix_shard"),
-            F.transform(numbers, lambda copy: F.xxhash64("id", copy, F.lit(plan.seed + 1))).alias("mix_order")))
+            F.transform(positions(F.col("copies")), lambda copy: F.get("block_shards", block(copy))).alias("mix_shard"),
+            F.transform(positions(F.col("copies")), lambda copy: F.xxhash64("id", copy, F.lit(plan.seed + 1))).alias("mix_order")))
 
 
 def draw_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
@@ -245,19 +229,6 @@ def draw_copies(rows: DataFrame, plan: MixPlan) -> DataFrame:
     ).select(*rows.columns, "copies", "copy", "place.mix_shard", "place.mix_order")
 
 
-def _that_fit(docs: Column, room: Column) -> Column:
-    """Ids taken greedily, largest first, as long as they fit in the room, and the room left."""
-    start = F.struct(room.cast("double").alias("room"), F.array().cast("array<bigint>").alias("ids"))
-
-    def add(state: Column, doc: Column) -> Column:
-        fits = doc["size"] <= state["room"]
-        return F.struct(
-            F.when(fits, state["room"] - doc["size"]).otherwise(state["room"]).alias("room"),
-            F.when(fits, F.concat(state["ids"], F.array(doc["id"].cast("long")))).otherwise(state["ids"]).alias("ids"))
-
-    return F.aggregate(F.sort_array(docs, asc=False), start, add)
-
-
 def mixed_documents(
     spark: SparkSession, docs: DataFrame, weights: DataFrame | None = None, shards: int = 24,
     id_column: str = "doc_id", source_column: str = "source", **options,

@@ -167,7 +167,7 @@ def test_contamination(spark, docs, empty):
 
 
 def test_mix_meets_targets(spark, docs, empty):
-    plan, sizes = mixing.plan_mix(spark, docs, shards=5, cell_rows=4)
+    plan, sizes = mixing.plan_mix(spark, docs, shards=5)
     draws = mixing.draw_copies(sizes, plan).collect()
     taken, most = Counter(), Counter()
     assert sum(max(1, row["copies"]) for row in draws if not row["copy"]) == len(draws)
@@ -184,19 +184,48 @@ def test_mix_meets_targets(spark, docs, empty):
     for name, source in sources.items():
         assert source["target"] <= 3 * source["source_size"] + 1e-6
         assert taken[name] <= source["target"] + 1e-6
-    mixed = mixing.mixed_documents(spark, docs, shards=5, cell_rows=4)
+    mixed = mixing.mixed_documents(spark, docs, shards=5)
     assert mixed.columns == docs.columns
     assert mixed.count() == sum(row["copy"] is not None for row in draws)
     assert mixing.mixed_documents(spark, empty).count() == 0
 
 
+def shared_out(sizes: dict[str | None, int]) -> dict[str | None, float]:
+    """Targets by weights 1, 2, 3 in turn; what exceeds three times a source's size goes to the others by weight."""
+    names = sorted(sizes, key=lambda name: (name is None, name or ""))
+    weights = {name: 1 + i % 3 for i, name in enumerate(names)}
+    targets: dict[str | None, float] = {}
+    while len(targets) < len(names):
+        left = sum(sizes.values()) - sum(targets.values())
+        open_weights = sum(weights[name] for name in names if name not in targets)
+        shares = {name: left * weights[name] / open_weights for name in names if name not in targets}
+        full = {name: 3.0 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
+        targets |= full or shares
+    return targets
+
+
+def test_targets_follow_from_weights_and_the_mix_meets_them(spark, tmp_path):
+    counts = {"a": 400, "b": 30, "c": 90, "d": 4, None: 200}
+    rows = [(i, name, "word " * (5 + i * 7 % 60)) for i, name in enumerate(n for n, count in counts.items() for _ in range(count))]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    sizes = Counter()
+    for _, name, text in rows:
+        sizes[name] += len(text.split())
+    targets, taken = shared_out(sizes), Counter()
+    for row in queries.source_mix(spark, str(tmp_path)).collect():
+        assert (row["source_size"], row["target"]) == (sizes[rows[row["doc_id"]][1]], pytest.approx(targets[rows[row["doc_id"]][1]]))
+        assert row["taken"] <= 3 * row["size"]
+        taken[rows[row["doc_id"]][1]] += row["taken"]
+    assert all(0 <= targets[name] + 1e-6 - taken[name] < 10 for name in counts)
+
+
 @pytest.mark.parametrize("weights", [(1.0, 1.0), (3.0, 7.0)])
 def test_short_documents_fill_the_gap_of_a_long_one(spark, weights):
     texts = [("a", 3000)] + [("a", 20)] * 60 + [("b", 50)] * 100
     table = spark.createDataFrame([(i, "word " * n, s) for i, (s, n) in enumerate(texts)], "doc_id long, text string, source string")
     shares = spark.createDataFrame(list(zip("ab", weights)), "source string, weight double")
     for seed in (1, 2):
-        plan, sizes = mixing.plan_mix(spark, table, shares, shards=3, cell_rows=10, seed=seed)
+        plan, sizes = mixing.plan_mix(spark, table, shares, shards=3, seed=seed)
         taken = Counter()
         for row in mixing.deal_copies(sizes, plan).collect():
             taken[row["source"]] += row["copies"] * row["size"]
@@ -206,10 +235,10 @@ def test_short_documents_fill_the_gap_of_a_long_one(spark, weights):
 
 
 def test_mixed_shards_stay_together_in_order(spark, docs, tmp_path):
-    plan, sizes = mixing.plan_mix(spark, docs, shards=5, cell_rows=4)
+    plan, sizes = mixing.plan_mix(spark, docs, shards=5)
     draws = [row for row in mixing.draw_copies(sizes, plan).collect() if row["copy"] is not None]
     draws.sort(key=lambda row: (row["mix_shard"], row["mix_order"]))
-    mixed = mixing.mixed_documents(spark, docs, shards=5, cell_rows=4)
+    mixed = mixing.mixed_documents(spark, docs, shards=5)
     assert [row["doc_id"] for row in mixed.collect()] == [row["id"] for row in draws]
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     for row in queries.source_mix(spark, str(tmp_path)).collect():
