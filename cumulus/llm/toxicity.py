@@ -23,7 +23,7 @@ from cumulus.llm.labelled import training_rows
 from cumulus.llm.quality_classifier import logistic_curve
 
 WORD = re.compile(r"\w+")
-STEMS = (4, 5)
+STEMS = (4, 6)
 BUCKETS = 1 << 20
 DIMENSIONS = 4
 WIDTHS = (1, 2, 3)
@@ -126,6 +126,9 @@ def train(texts: list[str], labels: list[int], languages: list[str | None], epoc
     enough = min(toxic[held].sum(), (1 - toxic[held]).sum()) >= CALIBRATION_TEXTS
     check = np.flatnonzero(held) if enough else np.arange(len(texts))
     network.slope, network.intercept = logistic_curve(margins[check], toxic[check])
+    # Toxic texts are rare, which keeps their scores low; the limit stands where flagging gives the best F1.
+    best = best_threshold(network.score(margins[check]), toxic[check])
+    network.intercept += log_odds(FLAG_AT) - log_odds(best)
     scores = network.score(margins[check])
     for language in {languages[i] for i in check} - {None}:
         own = np.array([languages[i] == language for i in check])
@@ -133,6 +136,10 @@ def train(texts: list[str], labels: list[int], languages: list[str | None], epoc
     return network
 
 
+def log_odds(share: float) -> float:
+    return float(np.log(share / (1 - share)))
+
+
 def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     """The score from which flagging gives the best F1; FLAG_AT if no text is toxic."""
     if not toxic.sum():
@@ -141,7 +148,7 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
     hits = np.cumsum(toxic[order])
     best = int(np.argmax(2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())))
     following = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float((scores[order[best]] + following) / 2)
+    return float(np.clip((scores[order[best]] + following) / 2, 0.01, 0.99))
 
 
 def _descend(network: TextNetwork, documents: list[np.ndarray], features: np.ndarray, toxic: np.ndarray,
