@@ -3,7 +3,9 @@
 Two zstandard dictionaries are built, one from good and one from bad labelled
 texts. A text that resembles the good ones compresses better with the good
 dictionary. The difference of both sizes, divided by their sum, goes through a
-logistic curve fitted on labelled texts and becomes a score from 0 to 1.
+logistic curve fitted on labelled texts and becomes a score from 0 to 1. Texts
+that repeat themselves compress well with either dictionary and differ little,
+so the curve also sees how far a text can be compressed at all.
 """
 
 from __future__ import annotations
@@ -33,22 +35,27 @@ def pieces(text: str | None) -> list[bytes]:
 class CompressionClassifier:
     good: bytes
     bad: bytes
-    slope: float
-    intercept: float
+    weights: np.ndarray  # of the size difference, of the compression, and the intercept
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         dictionaries = map(zstandard.ZstdCompressionDict, (self.good, self.bad))
         return [zstandard.ZstdCompressor(level=3, dict_data=d, write_content_size=False) for d in dictionaries]
 
-    def score(self, difference: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * difference + self.intercept, -30, 30)))
+    def score(self, sizes: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(sizes @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def size_difference(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> float:
-    """From -1 to 1, higher if the first dictionary compresses the text better; 0 for an empty text."""
+def compressed_sizes(text: str | None, compressors: list[zstandard.ZstdCompressor]) -> tuple[float, float]:
+    """How a text compresses: the difference between the dictionaries, and both together.
+
+    The difference lies between -1 and 1 and is higher if the first dictionary
+    does better. The other is the logarithm of the compressed share. Both are 0 for an empty text.
+    """
     parts = pieces(text)
+    if not parts:
+        return 0.0, 0.0
     first, second = (sum(len(c.compress(part)) for part in parts) for c in compressors)
-    return (second - first) / (first + second) if parts else 0.0
+    return (second - first) / (first + second), float(np.log((first + second) / (2 * sum(map(len, parts)))))
 
 
 def _dictionary(texts: list[str]) -> bytes:
@@ -70,28 +77,32 @@ def fit(texts: list[str], good: list[int]) -> CompressionClassifier:
     labels = np.array(good, float)
     learn = [i for i in range(len(texts)) if i % 2 == 0]
     dictionaries = [_dictionary([texts[i] for i in learn if labels[i] == wanted]) for wanted in (1, 0)]
-    model = CompressionClassifier(*dictionaries, 1.0, 0.0)
-    compressors = model.compressors()
+    compressors = CompressionClassifier(*dictionaries, np.zeros(3)).compressors()
     rest = [i for i in range(len(texts)) if i % 2] or learn
-    x = np.array([size_difference(texts[i], compressors) for i in rest])
-    slope, intercept = logistic_curve(x, labels[rest])
-    return CompressionClassifier(*dictionaries, slope, intercept)
+    sizes = np.array([compressed_sizes(texts[i], compressors) for i in rest]).reshape(-1, 2)
+    return CompressionClassifier(*dictionaries, logistic_weights(sizes, labels[rest]))
 
 
-def logistic_curve(x: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[float, float]:
-    """Slope and intercept of the logistic curve through labelled values, by damped Newton steps."""
-    if not len(x):
-        return 0.0, 0.0
-    scale = x.std() or 1.0
-    inputs = np.column_stack([x / scale, np.ones(len(x))])
-    weights = np.zeros(2)
+def logistic_weights(inputs: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Weights of the columns and an intercept of the logistic curve through labelled rows, by damped Newton steps."""
+    if not len(inputs):
+        return np.zeros(inputs.shape[1] + 1)
+    scale = np.where(inputs.std(0) > 0, inputs.std(0), 1.0)
+    rows = np.column_stack([inputs / scale, np.ones(len(inputs))])
+    weights = np.zeros(rows.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        gradient = inputs.T @ (labels - p) - 0.01 * weights
-        curvature = (inputs * (p * (1 - p))[:, None]).T @ inputs + 0.01 * np.eye(2)
+        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
+        gradient = rows.T @ (labels - p) - 0.01 * weights
+        curvature = (rows * (p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(len(weights))
         step = np.linalg.solve(curvature, gradient)
         weights += step / max(1.0, np.abs(step).max())
-    return float(weights[0] / scale), float(weights[1])
+    return weights / np.append(scale, 1.0)
+
+
+def logistic_curve(x: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of the logistic curve through labelled values."""
+    slope, intercept = logistic_weights(x.reshape(-1, 1), labels)
+    return float(slope), float(intercept)
 
 
 def quality_scores(
@@ -110,9 +121,8 @@ def quality_scores(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressors = model.compressors()
         for batch in batches:
-            x = np.fromiter(
-                (size_difference(t.as_py(), compressors) for t in batch.column(1)), float, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(x))], names=["id", "score"])
+            sizes = np.array([compressed_sizes(text.as_py(), compressors) for text in batch.column(1)]).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(sizes))], names=["id", "score"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
