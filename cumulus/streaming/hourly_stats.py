@@ -11,8 +11,8 @@ table itself, in the shared warehouse folder:
   partition, so nothing is counted twice;
 - each micro-batch also writes the merged totals of the keys it touched to
   ``hourly_updates`` (its emitted updates), reading only the days it touched;
-- ``compact_hourly_stats`` folds the partials written so far into one base,
-  so neither readers nor later micro-batches open the folded ones again.
+- every so many micro-batches, the partials written so far are folded into one
+  base, so neither readers nor later micro-batches open the folded ones again.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ from cumulus.sources.tables import (
 )
 
 KEYS = ["location_key", "observation_hour"]
+# Micro-batches after which their partials are folded into the base.
+COMPACT_EVERY = 50
 PARTIALS = T.StructType([
     T.StructField("location_key", T.StringType(), True),
     T.StructField("observation_hour", T.TimestampNTZType(), True),
@@ -81,7 +83,7 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     return merged.select(*KEYS, F.col("rows").cast("long"), avg.alias("avg_temp"), "max_wind_speed")
 
 
-def _process(spark: SparkSession, warehouse: str):
+def _process(spark: SparkSession, warehouse: str, compact_every: int = COMPACT_EVERY):
     partials_path = table_path(warehouse, "hourly_partials")
     updates_path = table_path(warehouse, "hourly_updates")
 
@@ -107,6 +109,8 @@ def _process(spark: SparkSession, warehouse: str):
             .partitionBy("batch_id")
             .parquet(updates_path)
         )
+        if (batch_id + 1) % compact_every == 0:
+            compact_hourly_stats(spark, warehouse)
 
     return process
 
@@ -118,11 +122,12 @@ def run_hourly_stats(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     file_glob: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Process every landing file that has arrived since the last run, then stop.
 
     ``source`` is a folder; ``file_glob`` optionally restricts which file
-    names in it belong to the stream.
+    names in it belong to the stream. ``compact_every`` micro-batches share a base.
     """
     reader = spark.readStream.schema(schemas.WEATHER_RAW)
     if max_files_per_trigger:
@@ -131,7 +136,7 @@ def run_hourly_stats(
         reader = reader.option("pathGlobFilter", file_glob)
     query = (
         reader.parquet(source)
-        .writeStream.foreachBatch(_process(spark, warehouse))
+        .writeStream.foreachBatch(_process(spark, warehouse, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -39,7 +39,7 @@ def test_hourly_stats_resume(spark):
     pieces = _split(spark, "weather_raw", schemas.WEATHER_RAW, source)
     _write_part(spark, pieces[0], source, 0)
     _write_part(spark, pieces[1], source, 1)
-    hs.run_hourly_stats(spark, source, warehouse, checkpoint, max_files_per_trigger=1, file_glob="part-*.parquet")
+    hs.run_hourly_stats(spark, source, warehouse, checkpoint, max_files_per_trigger=1, file_glob="part-*.parquet", compact_every=2)
     _write_part(spark, pieces[2], source, 2)
     hs.run_hourly_stats(spark, source, warehouse, checkpoint, max_files_per_trigger=1, file_glob="part-*.parquet")
     assert_same_rows(hs.hourly_stats(spark, warehouse), duck(os.path.join(data_root(), "odd"), STREAM_HOURLY_STATS_SQL))
