@@ -220,7 +220,8 @@ def repeated_passages(
         F.col("doc").isNotNull() & (F.length("text") >= 2 * passage - 1))
     texts = stored(spark, rows.select(
         "doc", text_mark, F.md5("text").alias("digest"), F.octet_length("text").cast("long").alias("bytes")), "texts")
-    firsts = texts.groupBy("text_mark", "digest").agg(F.min("doc").alias("original"), F.count("*").alias("rows"))
+    firsts = stored(
+        spark, texts.groupBy("text_mark", "digest").agg(F.min("doc").alias("original"), F.count("*").alias("rows")), "first-copies")
     copies = texts.join(firsts.where("rows > 1"), ["text_mark", "digest"]).where("doc > original")
 
     total = texts.agg(F.sum("bytes")).first()[0] or 0
