@@ -265,6 +265,27 @@ def test_shards_hold_every_row_once(spark, docs, empty):
     assert sharding.assign_shards(spark, empty).count() == 0
 
 
+def test_shard_report(spark, docs, tmp_path):
+    import zlib
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_shards(spark, str(tmp_path)).collect()
+    assert len(found) == docs.count()
+    for row in found:
+        text = (rows()[row["doc_id"]][1] or "").encode()
+        assert (row["size"], row["text_crc32"], row["law"], row["grown_shard"]) == (len(text) + 8, zlib.crc32(text), "bytes", None)
+
+
+def test_equal_texts_share_a_shard(spark):
+    texts = [(i, prose(i % 200, 30)) for i in range(1000)]
+    placed = sharding.assign_shards(spark, spark.createDataFrame(texts, "doc_id long, text string"), shards=6).collect()
+    together = defaultdict(set)
+    for row in placed:
+        together[row["text_crc32"]].add(row["shard"])
+    # Only the last groups, for which no shard has room as a whole, are split.
+    assert len(together) == 200 and sum(len(shards) == 1 for shards in together.values()) >= 180
+
+
 def test_pipeline_keeps_copies_apart_and_sources_mixed(spark, tmp_path):
     import corpus_pipeline
 
@@ -310,6 +331,30 @@ def test_url_rules(spark):
     assert all((r["rule"], r["verdict"]) == urls[r["url"]] for r in judged)
 
 
+def test_url_rules_against_every_rule(spark):
+    rng = random.Random(11)
+    hosts = ["org", "a.org", "b.a.org", "com", "x.com", "aorg", ""]
+    paths = ["", "/", "/a", "/ab", "/a/b", "/b?a", "/ab#/a"]
+    rules = [(host, path, rng.choice(("allow", "block"))) for host in hosts[:5] for path in paths[:5] if rng.random() < 0.4]
+    urls = [f"{rng.choice(('http://', 'HTTPS://', ''))}{rng.choice(hosts).upper() if rng.random() < 0.3 else rng.choice(hosts)}"
+            f"{rng.choice(paths)}" for _ in range(300)]
+
+    def judge(url: str):
+        if "://" not in url:
+            host, path = "", ""
+        else:
+            host, path = re.fullmatch(r"([^/?#]*)([^?#]*).*", url.split("://", 1)[1], re.S).groups()
+        host = host.lower()
+        fitting = [rule for rule in rules if (host == rule[0] or host.endswith("." + rule[0])) and path.startswith(rule[1])]
+        best = max(fitting, key=lambda rule: (len(rule[0] + rule[1]), len(rule[1]), rule[2]), default=None)
+        return (host, path, best and f"{best[0]}{best[1]}", best[2] if best else "allow")
+
+    table = spark.createDataFrame([(i, url) for i, url in enumerate(urls)], "page_id int, url string")
+    found = url_filters.judge_urls(table, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    got = {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in found}
+    assert got == {i: judge(url) for i, url in enumerate(urls)}
+
+
 def test_token_histogram(spark, docs, tmp_path):
     import base64
 
