@@ -116,7 +116,7 @@ def _fitting(spark: SparkSession, placed: DataFrame, most_passes: int, attempts:
     """The documents that fill the gap before each cut: (fit_source, fit_id, fit_copies).
 
     Candidates are the next copies in the sequence that are no larger than the
-    gap, as many as would fill it several times over, so their number depends on
+    gap, as many as would fill it 32 times over, so their number depends on
     the gap and not on the source. Of these, the largest that fit are taken
     first. Each attempt fills what the one before left open.
     """
@@ -127,7 +127,7 @@ def _fitting(spark: SparkSession, placed: DataFrame, most_passes: int, attempts:
         .groupBy("named", "id", "turn").agg(
             F.sum("size").alias("size"), F.first("left").alias("left"), F.first("count").alias("count"),
             F.first((F.col("turn") + F.col("rank")) / most_passes).alias("rank"))
-        .where("size <= left").withColumn("several", F.col("left") * 4))
+        .where("size <= left").withColumn("several", F.col("left") * 32))
     candidates = stored(spark, whole, "mix-candidates")
     ends = _until(candidates, "several").select(F.col("named").alias("ending"), "cut")
     pool = candidates.join(ends, F.col("named").eqNullSafe(F.col("ending")), "left").where("cut is null or rank < cut")
