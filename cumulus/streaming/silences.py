@@ -56,9 +56,15 @@ def _spans_of_batch(limit: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for place, times in batch.groupby("location_key")["at"]:
-                starts, stops = merge_spans(times.to_numpy(), times.to_numpy(), limit)
-                yield pd.DataFrame({"location_key": place, "first": starts, "last": stops})
+            if batch.empty:
+                continue
+            places, names = pd.factorize(batch["location_key"])
+            times = batch["at"].to_numpy()
+            order = np.lexsort((times, places))
+            places, times = places[order], times[order]
+            starts = np.flatnonzero(np.append(True, (np.diff(places) != 0) | (np.diff(times) > limit)))
+            stops = np.append(starts[1:], len(times)) - 1
+            yield pd.DataFrame({"location_key": names[places[starts]], "first": times[starts], "last": times[stops]})
 
     return run
 

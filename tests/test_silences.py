@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cumulus import schemas
 from cumulus.plans.streams import STREAM_SILENT_PLACES_SQL, stream_silent_places
-from cumulus.streaming.silences import run_silence_watch, silence_updates, silences
+from cumulus.streaming.silences import _spans_of_batch, run_silence_watch, silence_updates, silences
 from tests.conftest import assert_same_rows, data_root, duck
 from tests.test_refresh import row
 
@@ -54,3 +55,9 @@ def test_silence_is_reported_while_it_lasts(spark, tmp_path):
     assert arrive(("Alpha", "51.1", 4), ("Beta", "51.2", 4)) == [(1, 4)]
     # A late reading splits the silence into two gaps, one of them short enough.
     assert arrive(("Alpha", "51.1", 2)) == [(2, 4)]
+
+
+def test_spans_of_many_places_leave_in_one_piece():
+    batch = pd.DataFrame({"location_key": ["b", "a", "b", "c", "a", "b"], "at": [50, 7, 10, 1, 5, 12]})
+    (spans,) = _spans_of_batch(3)([batch, batch.head(0)])
+    assert sorted(spans.itertuples(index=False, name=None)) == [("a", 5, 7), ("b", 10, 12), ("b", 50, 50), ("c", 1, 1)]
