@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cumulus import schemas
 from cumulus.functions import epoch_micros, location_key
@@ -19,13 +20,29 @@ from cumulus.session import stored
 from cumulus.sources import inputs
 
 
+def _null_last(field: T.StructField) -> list[Column]:
+    """Columns that sort like the field with NULL last; for numbers and times one, with a value above all others for NULL."""
+    value = F.col(field.name)
+    if isinstance(field.dataType, T.DecimalType):
+        wider = T.DecimalType(field.dataType.precision + 1, field.dataType.scale)
+        beyond = 10 ** (field.dataType.precision - field.dataType.scale)
+        return [F.coalesce(value.cast(wider), F.lit(beyond).cast(wider)).alias(field.name)]
+    if isinstance(field.dataType, T.IntegerType):
+        return [F.coalesce(value.cast("long"), F.lit(1 << 31)).alias(field.name)]
+    if isinstance(field.dataType, T.TimestampNTZType):
+        return [F.coalesce(epoch_micros(value), F.lit((1 << 63) - 1)).alias(field.name)]
+    return [value.isNull().alias(f"{field.name}_missing"), value.alias(field.name)]
+
+
 def _newest_first() -> Column:
-    """A struct that sorts landing rows like staging does: newest first, ties by the other columns, NULL last."""
-    others = [name for name in schemas.names(schemas.LANDING) if name != "entry_date"]
+    """A struct that sorts landing rows like staging does: newest first, ties by the other columns, NULL last.
+
+    Many of them are sorted at a time, so it is kept flat and small.
+    """
+    others = [column for field in schemas.LANDING.fields if field.name != "entry_date" for column in _null_last(field)]
     return F.struct(
-        (-epoch_micros(F.col("entry_date"))).alias("age"),
-        *[F.struct(F.col(name).isNull().alias("missing"), F.col(name).alias("value")).alias(name) for name in others],
-        F.col("entry_date").alias("entry_date"))
+        (-epoch_micros(F.col("entry_date"))).alias("age"), *others,
+        F.col("entry_date").alias("shown_entry_date"), F.col("temp").cast("double").alias("shown_temp"))
 
 
 def board_at_reading_time(spark: SparkSession, data_dir: str, staged: DataFrame | None = None) -> DataFrame:
@@ -39,9 +56,10 @@ def board_at_reading_time(spark: SparkSession, data_dir: str, staged: DataFrame
     rows = readings(spark, data_dir, staged).select("location_key", "observation_hour", "entry_date", "temp")
     rows = stored(spark, rows.where("entry_date is not null"), "dated-readings")
 
+    # An hour has at most one reading of each place, so its slice stays small.
     latest = runs.select("run_ts", F.struct(
         (-epoch_micros(F.col("run_ts"))).alias("age"), (-F.col("run_id")).alias("run_id")).alias("run"))
-    with_run = best_as_of(rows, latest, [], "entry_date", "run_ts", "run", slice_micros=86_400_000_000)
+    with_run = best_as_of(rows, latest, [], "entry_date", "run_ts", "run", slice_micros=3_600_000_000)
 
     landed = inputs.weather_raw(spark, data_dir).where("entry_date is not null").join(runs.select("run_id", "run_ts"), "run_id")
     # One version for each place and run: only the newest row of a run can be shown.
@@ -53,7 +71,7 @@ def board_at_reading_time(spark: SparkSession, data_dir: str, staged: DataFrame
         .groupBy("location_key", "run_ts").agg(F.min("shown").alias("shown")), "board-versions")
     return best_as_of(with_run, versions, ["location_key"], "entry_date", "run_ts", "shown").select(
         "location_key", "observation_hour", "entry_date", "temp", (-F.col("run.run_id")).alias("last_run_id"),
-        F.col("shown.entry_date").alias("shown_entry_date"), F.col("shown.temp.value").cast("double").alias("shown_temp"))
+        "shown.shown_entry_date", "shown.shown_temp")
 
 
 _ORDER = ", ".join(f"w.{name} asc nulls last" for name in schemas.names(schemas.LANDING) if name != "entry_date")

@@ -7,9 +7,12 @@ import os
 import random
 
 import pytest
+from pyspark.sql import types as T
 
+from cumulus import schemas
 from cumulus.operators.asof import best_as_of
 from cumulus.plans import board
+from cumulus.plans.board import _newest_first
 from tests.conftest import assert_same_rows, data_root, duck
 
 
@@ -36,3 +39,8 @@ def test_best_version_across_slices(spark):
         for key, n, at in rows if key and at}
     assert len(found) == len(expected)
     assert {r["n"]: r["best"] and tuple(r["best"]) for r in found} == expected
+
+
+def test_versions_sort_like_staging_and_stay_small(spark):
+    columns = spark.createDataFrame([], schemas.WEATHER_RAW).select(_newest_first().alias("shown")).schema["shown"].dataType
+    assert not [field.name for field in columns if isinstance(field.dataType, T.StructType)]
