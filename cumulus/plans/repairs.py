@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from cumulus import schemas
 from cumulus.functions import in_range, location_key
-from cumulus.plans.backfill import REPLAYED_LOCATIONS_SQL, history_closed_form, location_members, staged_by_run
+from cumulus.plans.backfill import (
+    REPLAYED_LOCATIONS_SQL,
+    RUN_ORDER,
+    history_closed_form,
+    location_members,
+    replay_appends,
+    staged_by_run,
+)
 from cumulus.plans.refresh import HISTORY_PARTITION, HISTORY_STORED, read_warehouse_table
 from cumulus.plans.reports import VALID_TEMP
 from cumulus.plans.warehouse import LOCATION_KEY_SQL
@@ -42,7 +49,9 @@ def _write_history(spark: SparkSession, data_dir: str, landing: DataFrame, wareh
 def repair_kelvin_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the history with all temperatures in Celsius; returns every reading whose temperature changed."""
     raw = inputs.weather_raw(spark, data_dir)
-    before = _write_history(spark, data_dir, raw, new_folder(spark, "archived-history"))
+    # Of the history before, only the temperatures are compared.
+    archived = stored(spark, staged_by_run(spark, data_dir).select(RUN_ORDER, "location_key", "entry_date", "temp"), "archived-runs")
+    before = replay_appends(archived).where("_appended")
     after = _write_history(spark, data_dir, to_celsius(raw), new_folder(spark, "repaired-history"))
     sides = before.select("location_key", "entry_date", F.col("temp").alias("temp_before"), F.lit(None).cast("double").alias("temp_after"))
     # A place has one reading for each entry date, and one without a date.

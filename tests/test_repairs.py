@@ -12,6 +12,7 @@ from cumulus.plans import repairs
 from cumulus.plans.backfill import REPLAYED_HISTORY_SQL
 from cumulus.plans.series import FILLED_SERIES_SQL, fill_hourly_series
 from cumulus.sources import inputs
+from cumulus.sources.tables import replace_table
 from tests.conftest import assert_same_rows, data_root, duck
 
 
@@ -49,3 +50,10 @@ def test_kelvin_readings(spark, data, tmp_path):
     assert_same_rows(repairs.repair_kelvin_readings(spark, data), changed)
     celsius = repairs.to_celsius(inputs.weather_raw(spark, data))
     assert repairs.to_celsius(celsius).exceptAll(celsius).isEmpty()
+
+
+def test_only_one_history_is_written(spark, sf0001, monkeypatch):
+    written = []
+    monkeypatch.setattr(repairs, "replace_table", lambda table, path, *rest: written.append(path) or replace_table(table, path, *rest))
+    repairs.repair_kelvin_readings(spark, sf0001)
+    assert len(written) == 1
