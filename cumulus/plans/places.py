@@ -95,7 +95,8 @@ def agreeing_locations(locations: DataFrame) -> DataFrame:
     agree = missing < 2
     for part in near.values():
         agree = agree & F.coalesce(part, F.lit(True))
-    return found.join(seeking, "key").where((F.col("location_key") != F.col("other_location_key")) & agree).select(
+    # Both sides have many keys for each location, far more rows than the small table they come from suggests.
+    return found.join(seeking.hint("merge"), "key").where((F.col("location_key") != F.col("other_location_key")) & agree).select(
         F.col("location_key").alias("u"), F.col("other_location_key").alias("v")).distinct()
 
 

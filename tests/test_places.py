@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cumulus.plans import places
 from cumulus.plans.refresh import read_warehouse_table
+from cumulus.session import stored
 from cumulus.sources import inputs
 from tests.conftest import data_root
 
@@ -79,6 +80,16 @@ def test_agreeing_locations_of_made_up_places(spark):
     assert {frozenset(row) for row in places.agreeing_locations(table).collect()} == expected
 
 
+def test_keys_of_small_tables_are_not_sent_to_every_task(spark, capsys):
+    # A stored table has a known size, which says nothing of how many keys its rows have.
+    table = stored(spark, spark.range(20).selectExpr(
+        "cast(id as string) as location_key", "cast(id as decimal(12,6)) as latitude", "cast(id as decimal(12,6)) as longitude",
+        "'Bern' as city_name"), "few-locations")
+    places.agreeing_locations(table).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_names_few_edits_apart_share_a_key(spark):
     rng = random.Random(8)
     pairs = []
